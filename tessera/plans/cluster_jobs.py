@@ -158,3 +158,85 @@ def point_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("usable").cast("bigint").alias("usable"),
         (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("repeats"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the tables (DuckDB dialect), used by the
+# tests to check the jobs above.  Multi-round k-means unrolls one common table
+# expression per round.
+
+_VALID_POINTS = (
+    "SELECT row_number() OVER () AS rid, x, y FROM plane_points "
+    "WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)"
+)
+
+
+def _assign_sql(points: str, cents: str) -> str:
+    return (
+        f"SELECT rid, x, y, cid, d2 FROM (SELECT p.rid, p.x, p.y, c.cid, "
+        f"(p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y) AS d2, "
+        f"row_number() OVER (PARTITION BY p.rid ORDER BY (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), c.cid) AS k "
+        f"FROM {points} p, {cents} c) WHERE k = 1"
+    )
+
+
+def _rounds_sql(rounds: int, set_name: str = "grid") -> str:
+    ctes = [
+        f"p AS ({_VALID_POINTS})",
+        f"c0 AS (SELECT cid, x, y FROM centroid_sets WHERE set_name = '{set_name}')",
+    ]
+    for r in range(1, rounds + 1):
+        ctes.append(
+            f"c{r} AS (SELECT cid, avg(x) AS x, avg(y) AS y, count(*) AS n FROM ({_assign_sql('p', f'c{r - 1}')}) GROUP BY cid)"
+        )
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT cid, x, y, n FROM c{rounds}"
+
+
+KMEANS_ONE_STEP_SQL = _rounds_sql(1)
+KMEANS_FIVE_ROUNDS_SQL = _rounds_sql(5)
+
+KMEANS_CLUSTER_COST_SQL = f"""
+WITH p AS ({_VALID_POINTS}),
+c AS (SELECT cid, x, y FROM centroid_sets WHERE set_name = 'grid'),
+a AS ({_assign_sql('p', 'c')})
+SELECT c.cid, count(a.rid) AS n, coalesce(sum(a.d2), 0) AS sse, max(sqrt(a.d2)) AS max_distance
+FROM c LEFT JOIN a ON a.cid = c.cid GROUP BY c.cid
+"""
+
+POINT_CLUSTER_ASSIGNMENT_SQL = """
+WITH p AS (SELECT DISTINCT ON (point_id) point_id, x, y FROM plane_points),
+c AS (SELECT cid, x, y FROM centroid_sets WHERE set_name = 'grid'),
+v AS (SELECT point_id, x, y FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+a AS (SELECT point_id, cid, sqrt(d2) AS distance FROM (
+  SELECT v.point_id, c.cid, (v.x - c.x) * (v.x - c.x) + (v.y - c.y) * (v.y - c.y) AS d2,
+         row_number() OVER (PARTITION BY v.point_id ORDER BY (v.x - c.x) * (v.x - c.x) + (v.y - c.y) * (v.y - c.y), c.cid) AS k
+  FROM v, c) WHERE k = 1)
+SELECT p.point_id, a.cid, a.distance FROM p LEFT JOIN a ON a.point_id = p.point_id
+"""
+
+POINT_CENTROID_DISTANCES_SQL = """
+WITH p AS (SELECT DISTINCT ON (point_id) point_id, x, y FROM plane_points
+           WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+c AS (SELECT cid, x, y FROM centroid_sets WHERE set_name = 'coarse')
+SELECT p.point_id,
+       list({'cid': c.cid, 'distance': sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y))} ORDER BY c.cid) AS distances
+FROM p, c GROUP BY p.point_id
+"""
+
+CLUSTER_SIZES_BY_BATCH_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, x, y, batch FROM plane_points
+           WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+c AS (SELECT cid, x, y FROM centroid_sets WHERE set_name = 'grid'),
+a AS ({_assign_sql('p', 'c')})
+SELECT p.batch, a.cid, count(*) AS n, sum(a.x) AS sum_x, sum(a.y) AS sum_y
+FROM a JOIN p ON p.rid = a.rid GROUP BY p.batch, a.cid
+"""
+
+POINT_QUALITY_REPORT_SQL = """
+SELECT batch, count(*) AS rows,
+       count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS null_coord,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND (isnan(x) OR isnan(y))) AS nan_coord,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)) AS usable,
+       count(*) - count(DISTINCT point_id) AS repeats
+FROM plane_points GROUP BY batch
+"""

@@ -91,3 +91,63 @@ def vertex_set_from_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edge_triplets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every edge row with the in-degrees of both endpoints."""
     return D.edge_triplets_with_in_degree(_edges(spark, sf_dir, "node", "link", "weight"))
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the tables (DuckDB dialect), used by the
+# tests to check the jobs above.
+
+IN_DEGREE_RANKING_SQL = """
+SELECT link AS id, count(node) AS total
+FROM link_edges WHERE link IS NOT NULL
+GROUP BY link HAVING count(node) > 0
+ORDER BY total DESC, id
+"""
+
+IN_DEGREE_TABLE_SQL = """
+SELECT link, count(node) AS total_link
+FROM link_edges WHERE link IS NOT NULL
+GROUP BY link HAVING count(node) > 0
+ORDER BY total_link DESC, link
+"""
+
+OUT_DEGREE_RANKING_SQL = """
+SELECT node AS id, count(*) AS total
+FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL
+GROUP BY node ORDER BY total DESC, id
+"""
+
+IN_DEGREE_DISTRIBUTION_SQL = """
+SELECT total AS in_degree, count(*) AS vertices
+FROM (SELECT link, count(node) AS total FROM link_edges WHERE link IS NOT NULL
+      GROUP BY link HAVING count(node) > 0)
+GROUP BY total
+"""
+
+TOP_K_IN_DEGREE_SQL = """
+SELECT row_number() OVER (ORDER BY total DESC, id) AS rank, id, total
+FROM (SELECT link AS id, count(node) AS total FROM link_edges WHERE link IS NOT NULL
+      GROUP BY link HAVING count(node) > 0)
+ORDER BY total DESC, id LIMIT 100
+"""
+
+RANKED_IN_DEGREE_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY total DESC, id) AS rank,
+       CAST(id AS VARCHAR) || ',' || CAST(total AS VARCHAR) AS line,
+       '(' || CAST(id AS VARCHAR) || ',' || CAST(total AS VARCHAR) || ')' AS paren
+FROM (SELECT link AS id, count(node) AS total FROM link_edges WHERE link IS NOT NULL
+      GROUP BY link HAVING count(node) > 0)
+"""
+
+VERTEX_SET_FROM_EDGES_SQL = """
+WITH e AS (SELECT node, link FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL),
+ends AS (SELECT node AS id, 1 AS o, 0 AS i FROM e UNION ALL SELECT link, 0, 1 FROM e)
+SELECT id, sum(o)::BIGINT AS out_edges, sum(i)::BIGINT AS in_edges FROM ends GROUP BY id
+"""
+
+EDGE_TRIPLETS_SQL = """
+WITH e AS (SELECT node, link, weight FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL),
+d AS (SELECT link AS v, count(*) AS c FROM e GROUP BY link)
+SELECT e.node, e.link, e.weight, coalesce(a.c, 0) AS node_in, coalesce(b.c, 0) AS link_in
+FROM e LEFT JOIN d a ON a.v = e.node LEFT JOIN d b ON b.v = e.link
+"""

@@ -191,3 +191,131 @@ def adjacency_list_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edges_to_adjacency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each source with all its targets (sorted, repeats kept) and their count."""
     return A.from_edges(_link_edges(spark, sf_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the tables (DuckDB dialect), used by the
+# tests to check the jobs above.  Breadth-first search is a depth-bounded
+# recursive query; the propagation jobs unroll one common table expression
+# per round.
+
+_ADJACENCY_EDGES = """
+rows AS (SELECT DISTINCT ON (id) id, adjacent FROM vertex_adjacency),
+edges AS (SELECT DISTINCT id AS src, unnest(adjacent) AS dst FROM rows),
+vertices AS (SELECT id FROM rows UNION SELECT dst FROM edges),
+seeds AS (SELECT DISTINCT id FROM rows ORDER BY id LIMIT 10)
+"""
+
+
+def _bfs_vertices_sql(rounds: int) -> str:
+    return f"""
+WITH RECURSIVE {_ADJACENCY_EDGES.strip()},
+walk(id, label, depth) AS (
+  SELECT id, id, 0 FROM seeds
+  UNION
+  SELECT e.dst, w.label, w.depth + 1 FROM walk w JOIN edges e ON w.id = e.src WHERE w.depth < {rounds}
+),
+best AS (
+  SELECT id, max(label) FILTER (WHERE depth = md) AS label, md AS depth
+  FROM (SELECT id, label, depth, min(depth) OVER (PARTITION BY id) AS md FROM walk)
+  GROUP BY id, md
+)
+SELECT v.id, b.label, b.depth::INTEGER AS depth FROM vertices v LEFT JOIN best b ON v.id = b.id
+"""
+
+
+def _sizes_sql(rounds: int) -> str:
+    return f"""
+SELECT coalesce(label, -1)::BIGINT AS label, count(*) AS size
+FROM ({_bfs_vertices_sql(rounds)}) GROUP BY 1
+"""
+
+
+BFS_PARTITION_VERTICES_SQL = _bfs_vertices_sql(8)
+BFS_PARTITION_SIZES_SQL = _sizes_sql(8)
+LABEL_PARTITION_SIZES_SQL = _sizes_sql(12)
+VERTEX_PROGRAM_PARTITION_SIZES_SQL = _sizes_sql(5)
+
+PARTITION_INITIAL_STATE_SQL = f"""
+WITH {_ADJACENCY_EDGES.strip()}
+SELECT v.id, s.id AS label, CASE WHEN s.id IS NOT NULL THEN 0 END::INTEGER AS depth
+FROM vertices v LEFT JOIN seeds s ON v.id = s.id
+"""
+
+PARTITION_EDGE_CUT_SQL = f"""
+WITH labels AS (SELECT id, coalesce(label, -1) AS label FROM ({BFS_PARTITION_VERTICES_SQL})),
+rows AS (SELECT DISTINCT ON (id) id, adjacent FROM vertex_adjacency),
+all_edges AS (SELECT id AS src, unnest(adjacent) AS dst FROM rows)
+SELECT a.label, count(*) FILTER (WHERE a.label = b.label) AS internal,
+       count(*) FILTER (WHERE a.label <> b.label) AS leaving
+FROM all_edges e JOIN labels a ON a.id = e.src JOIN labels b ON b.id = e.dst
+GROUP BY a.label
+"""
+
+
+def _max_label_sql(rounds: int) -> str:
+    steps = [f"l0 AS (SELECT id, id AS label FROM vertices)"]
+    for r in range(1, rounds + 1):
+        steps.append(
+            f"l{r} AS (SELECT v.id, greatest(v.label, coalesce(max(u.label), v.label)) AS label "
+            f"FROM l{r - 1} v LEFT JOIN edges e ON e.dst = v.id LEFT JOIN l{r - 1} u ON u.id = e.src "
+            f"GROUP BY v.id, v.label)"
+        )
+    return f"WITH {_ADJACENCY_EDGES.strip()},\n" + ",\n".join(steps) + f"\nSELECT id, label FROM l{rounds}"
+
+
+MAX_LABEL_PROPAGATION_SQL = _max_label_sql(5)
+
+_LINK_SOURCE = """
+e AS (SELECT node AS src, link AS dst, weight FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL),
+source AS (SELECT src AS id FROM e GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)
+"""
+
+SHORTEST_PATHS_SQL = f"""
+WITH RECURSIVE {_LINK_SOURCE.strip()},
+hops AS (SELECT DISTINCT src, dst FROM e),
+walk(id, depth) AS (
+  SELECT id, 0 FROM source
+  UNION
+  SELECT h.dst, w.depth + 1 FROM walk w JOIN hops h ON w.id = h.src WHERE w.depth < 5
+)
+SELECT id, min(depth)::BIGINT AS distance FROM walk GROUP BY id
+"""
+
+
+def _bounded_weighted_sql(k: int) -> str:
+    steps = ["d0 AS (SELECT id, 0::BIGINT AS distance FROM source)"]
+    for r in range(1, k + 1):
+        steps.append(
+            f"d{r} AS (SELECT id, min(distance) AS distance FROM ("
+            f"SELECT id, distance FROM d{r - 1} UNION ALL "
+            f"SELECT w.dst, d.distance + w.weight FROM d{r - 1} d JOIN w ON w.src = d.id) GROUP BY id)"
+        )
+    return (
+        f"WITH {_LINK_SOURCE.strip()},\n"
+        "w AS (SELECT src, dst, min(weight) AS weight FROM e WHERE weight IS NOT NULL GROUP BY src, dst),\n"
+        + ",\n".join(steps)
+        + f"\nSELECT id, distance FROM d{k}"
+    )
+
+
+BOUNDED_WEIGHTED_SHORTEST_PATHS_SQL = _bounded_weighted_sql(5)
+
+ADJACENCY_TO_EDGES_SQL = """
+WITH rows AS (SELECT DISTINCT ON (id) id, adjacent FROM vertex_adjacency)
+SELECT id AS src, adjacent[i] AS dst, (i - 1)::INTEGER AS pos
+FROM (SELECT id, adjacent, generate_subscripts(adjacent, 1) AS i FROM rows)
+"""
+
+ADJACENCY_LIST_SUMMARY_SQL = """
+WITH rows AS (SELECT DISTINCT ON (id) id, adjacent FROM vertex_adjacency)
+SELECT id, adjacent[1] AS head, len(adjacent)::INTEGER AS size,
+       len(list_filter(adjacent, lambda x: x = id))::INTEGER AS self_loops,
+       len(list_distinct(adjacent))::INTEGER AS distinct_targets
+FROM rows
+"""
+
+EDGES_TO_ADJACENCY_SQL = """
+SELECT node AS id, list(link ORDER BY link) AS adjacent, count(*) AS n
+FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL GROUP BY node
+"""

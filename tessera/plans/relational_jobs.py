@@ -122,3 +122,67 @@ def key_average_merged(spark: SparkSession, sf_dir: str) -> DataFrame:
 def key_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per key: rows, NULLs, NaNs, and sum/min/max of the clean values."""
     return AG.key_summary(_kv(spark, sf_dir).select("key", "value"))
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the tables (DuckDB dialect), used by the
+# tests to check the jobs above.
+
+EMPLOYEE_DEPARTMENT_PAIRS_SQL = """
+SELECT e.dno, e.ename, d.dname FROM employees e JOIN departments d ON e.dno = d.dno
+"""
+
+EMPLOYEE_DEPARTMENT_ADDRESS_SQL = """
+SELECT e.ename, d.dname, e.address FROM employees e JOIN departments d ON e.dno = d.dno
+"""
+
+EMPLOYEE_DEPARTMENT_NAMES_SQL = """
+SELECT e.ename, d.dname FROM employees e JOIN departments d ON e.dno = d.dno
+"""
+
+TAGGED_UNION_SQL = """
+SELECT 'E' AS tag, ename AS name, dno, address FROM employees
+UNION ALL
+SELECT 'D', dname, dno, NULL FROM departments
+"""
+
+DEPARTMENT_COGROUP_SQL = """
+WITH e AS (SELECT dno, list({'ename': ename, 'address': address} ORDER BY ename, address NULLS FIRST) AS employees
+           FROM employees WHERE dno IS NOT NULL GROUP BY dno),
+d AS (SELECT dno, list(dname ORDER BY dname) AS dnames FROM departments WHERE dno IS NOT NULL GROUP BY dno)
+SELECT coalesce(e.dno, d.dno) AS dno, coalesce(e.employees, []) AS employees, coalesce(d.dnames, []) AS dnames
+FROM e FULL JOIN d ON e.dno = d.dno
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = """
+WITH d AS (SELECT DISTINCT dname, dno FROM departments),
+c AS (SELECT dno, count(*) AS n FROM employees WHERE dno IS NOT NULL GROUP BY dno)
+SELECT d.dname, d.dno, coalesce(c.n, 0) AS employees FROM d LEFT JOIN c ON c.dno = d.dno
+"""
+
+ORPHAN_EMPLOYEE_ROWS_SQL = """
+SELECT ename, dno, address, CASE WHEN dno IS NULL THEN 'null_dno' ELSE 'unknown_dno' END AS reason
+FROM employees e
+WHERE dno IS NULL OR NOT EXISTS (SELECT 1 FROM departments d WHERE d.dno = e.dno)
+"""
+
+KEY_AVERAGE_SQL = "SELECT key, avg(value) AS avg FROM key_values GROUP BY key"
+
+KEY_BATCH_PARTIALS_SQL = """
+SELECT key, batch, sum(value) AS total, count(value) AS n, count(*) AS rows FROM key_values GROUP BY key, batch
+"""
+
+KEY_AVERAGE_MERGED_SQL = """
+SELECT key, sum(value) AS total, count(value) AS n,
+       CASE WHEN count(value) > 0 THEN sum(value) / count(value) END AS avg
+FROM key_values GROUP BY key
+"""
+
+KEY_SUMMARY_SQL = """
+SELECT key, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(value)) AS nans,
+       sum(value) FILTER (WHERE NOT isnan(value)) AS total,
+       min(value) FILTER (WHERE NOT isnan(value)) AS low,
+       max(value) FILTER (WHERE NOT isnan(value)) AS high
+FROM key_values GROUP BY key
+"""

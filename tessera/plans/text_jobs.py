@@ -200,3 +200,167 @@ def edge_table_incremental_load(
     incremental_load(spark, src, table_dir, "batch_no", loads_per_commit, stop_after_commits)
     table = incremental_load(spark, src, table_dir, "batch_no", loads_per_commit)
     return table.select("node", "link", "weight", "observed_at", "loaded_at", F.col("batch_no").cast("int"))
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the tables (DuckDB dialect), used by the
+# tests to check the jobs above.  The literal rules are the module's: whole
+# field matches of an integer or floating-point pattern, then a range-checked
+# cast.
+
+_INT_RE = "-?[0-9]+"
+_DBL_RE = r"-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
+
+
+def _typed(f: str, kind: str) -> str:
+    pattern = _DBL_RE if kind == "DOUBLE" else _INT_RE
+    return f"(CASE WHEN regexp_full_match({f}, '{pattern}') THEN TRY_CAST({f} AS {kind}) END)"
+
+
+def _ok(f: str, kind: str) -> str:
+    return f"({_typed(f, kind)} IS NOT NULL)"
+
+
+_RAGGED = (
+    "(CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(line, ',+$', ''), ',') END)"
+)
+
+_LAYOUT_CHECKS = {
+    "edges": (2, [("f[1]", "BIGINT"), ("f[2]", "BIGINT")]),
+    "pairs": (2, [("f[1]", "INTEGER"), ("f[2]", "DOUBLE")]),
+    "points": (2, [("f[1]", "DOUBLE"), ("f[2]", "DOUBLE")]),
+    "centroids": (2, [("f[1]", "DOUBLE"), ("f[2]", "DOUBLE")]),
+    "employees": (3, [("f[2]", "INTEGER")]),
+    "departments": (2, [("f[2]", "INTEGER")]),
+}
+
+
+def _reason_sql() -> str:
+    parts = ["WHEN line = '' THEN 'blank'"]
+    for ds, (n, checks) in _LAYOUT_CHECKS.items():
+        ok = " AND ".join(_ok(f, k) for f, k in checks)
+        parts.append(f"WHEN dataset = '{ds}' AND len(f) < {n} THEN 'missing_field'")
+        parts.append(f"WHEN dataset = '{ds}' AND NOT ({ok}) THEN 'bad_value'")
+    parts.append(f"WHEN dataset = 'adjacency' AND len({_RAGGED}) = 0 THEN 'missing_field'")
+    parts.append(
+        f"WHEN dataset = 'adjacency' AND NOT list_bool_and(list_transform({_RAGGED}, lambda x: {_ok('x', 'BIGINT')})) "
+        "THEN 'bad_value'"
+    )
+    return "CASE " + " ".join(parts) + " END"
+
+
+_CLASSIFIED = f"""
+classified AS (
+  SELECT dataset, file_name, line_no, line, f, {_reason_sql()} AS reason
+  FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines)
+)
+"""
+
+EDGE_LINES_LENIENT_SQL = f"""
+SELECT file_name, line_no, {_typed('f[1]', 'BIGINT')} AS node, {_typed('f[2]', 'BIGINT')} AS link
+FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE dataset = 'edges')
+"""
+
+EMPLOYEE_LINES_LENIENT_SQL = """
+SELECT file_name, line_no, f[1] AS ename, f[2] AS dno, f[3] AS address
+FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE dataset = 'employees')
+"""
+
+DEPARTMENT_LINES_LENIENT_SQL = """
+SELECT file_name, line_no, f[1] AS dname, f[2] AS dno
+FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE dataset = 'departments')
+"""
+
+PAIR_LINES_STRICT_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT file_name, line_no, {_typed('f[1]', 'INTEGER')} AS key, {_typed('f[2]', 'DOUBLE')} AS value
+FROM classified WHERE dataset = 'pairs' AND reason IS NULL
+"""
+
+POINT_LINES_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT file_name, line_no, {_typed('f[1]', 'DOUBLE')} AS x, {_typed('f[2]', 'DOUBLE')} AS y
+FROM classified WHERE dataset = 'points' AND reason IS NULL
+"""
+
+CENTROID_LINES_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS cid,
+       {_typed('f[1]', 'DOUBLE')} AS x, {_typed('f[2]', 'DOUBLE')} AS y
+FROM classified WHERE dataset = 'centroids' AND reason IS NULL
+"""
+
+ADJACENCY_LINES_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT file_name, line_no, TRY_CAST(r[1] AS BIGINT) AS id,
+       list_transform(r[2:], lambda x: TRY_CAST(x AS BIGINT)) AS adjacent
+FROM (SELECT *, {_RAGGED} AS r FROM classified WHERE dataset = 'adjacency' AND reason IS NULL)
+"""
+
+LANDED_LINES_QUARANTINE_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT dataset, file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+LANDED_LINES_VALIDATION_REPORT_SQL = f"""
+WITH {_CLASSIFIED.strip()}
+SELECT any_value(dataset) AS dataset, file_name, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'blank') AS blank,
+       count(*) FILTER (WHERE reason = 'missing_field') AS missing_field,
+       count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
+FROM classified GROUP BY file_name
+"""
+
+IN_DEGREE_FROM_TEXT_SQL = f"""
+SELECT link AS id, count(node) AS total FROM ({EDGE_LINES_LENIENT_SQL})
+WHERE link IS NOT NULL GROUP BY link HAVING count(node) > 0 ORDER BY total DESC, id
+"""
+
+KEY_AVERAGE_FROM_TEXT_SQL = f"SELECT key, avg(value) AS avg FROM ({PAIR_LINES_STRICT_SQL}) GROUP BY key"
+
+EMPLOYEE_DEPARTMENT_JOIN_FROM_TEXT_SQL = f"""
+SELECT e.ename, d.dname, e.address
+FROM ({EMPLOYEE_LINES_LENIENT_SQL}) e JOIN ({DEPARTMENT_LINES_LENIENT_SQL}) d ON e.dno = d.dno
+WHERE e.dno <> ''
+"""
+
+KMEANS_FROM_TEXT_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, x, y FROM ({POINT_LINES_SQL})),
+c AS ({CENTROID_LINES_SQL}),
+a AS (SELECT rid, x, y, cid FROM (
+  SELECT p.rid, p.x, p.y, c.cid,
+         row_number() OVER (PARTITION BY p.rid ORDER BY (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), c.cid) AS k
+  FROM p, c) WHERE k = 1)
+SELECT cid, avg(x) AS x, avg(y) AS y, count(*) AS n FROM a GROUP BY cid
+"""
+
+BFS_PARTITION_FROM_TEXT_SQL = f"""
+WITH RECURSIVE adj AS ({ADJACENCY_LINES_SQL}),
+edges AS (SELECT DISTINCT id AS src, unnest(adjacent) AS dst FROM adj),
+vertices AS (SELECT id FROM adj UNION SELECT dst FROM edges),
+seeds AS (SELECT DISTINCT id FROM adj ORDER BY id LIMIT 10),
+walk(id, label, depth) AS (
+  SELECT id, id, 0 FROM seeds
+  UNION
+  SELECT e.dst, w.label, w.depth + 1 FROM walk w JOIN edges e ON w.id = e.src WHERE w.depth < 8
+),
+best AS (
+  SELECT id, max(label) FILTER (WHERE depth = md) AS label
+  FROM (SELECT id, label, depth, min(depth) OVER (PARTITION BY id) AS md FROM walk) GROUP BY id
+)
+SELECT coalesce(b.label, -1)::BIGINT AS label, count(*) AS size
+FROM vertices v LEFT JOIN best b ON v.id = b.id GROUP BY 1
+"""
+
+ADJACENCY_UPSERT_SQL = f"""
+WITH cur AS (SELECT DISTINCT ON (id) id, adjacent FROM vertex_adjacency),
+upd AS (SELECT id, arg_max(adjacent, (file_name, line_no)) AS adjacent FROM ({ADJACENCY_LINES_SQL}) GROUP BY id)
+SELECT coalesce(u.id, c.id) AS id, coalesce(u.adjacent, c.adjacent) AS adjacent
+FROM cur c FULL JOIN upd u ON c.id = u.id
+"""
+
+EDGE_TABLE_INCREMENTAL_LOAD_SQL = """
+SELECT node, link, weight, observed_at, loaded_at, batch_no FROM link_edges
+"""
