@@ -26,3 +26,12 @@ def approx_heavy_targets(spark: SparkSession, sf_dir: str, share: float = 0.01)
 def approx_key_median(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median value per key."""
     return AP.key_median(read_table(spark, sf_dir, "key_values").select("key", "value"))
+
+
+# The heavy targets as plain SQL (DuckDB dialect); the job's counts are
+# exact, so the rows must agree.
+HEAVY_TARGETS_SQL = """
+WITH e AS (SELECT node, link FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL)
+SELECT link AS id, count(*) AS total FROM e GROUP BY link
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
+"""
