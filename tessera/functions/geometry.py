@@ -53,25 +53,24 @@ def with_nearest(
     """``df`` plus ``_d2`` (squared distance to the nearest centroid) and
     ``_cid`` (its id, the smallest on a tie); both NULL for an invalid point.
 
-    Each distance is projected once as its own column; the minimum is a
-    ``least`` over doubles and the id the first centroid, in cid order, at that
-    distance.  Keeping the steps in separate projections stops the optimizer
-    from inlining every distance into every comparison."""
+    The distances to all centroids, in cid order, form one array per row;
+    its minimum is the nearest distance and ``array_position`` finds the first
+    centroid at that distance, which is the smallest cid.  The steps are
+    separate projections so that each distance is computed once."""
     if not centroids:
         raise ValueError("the centroid set is empty")
     ordered = sorted(centroids, key=lambda c: c[0])
     if array:
         d2s = [array_squared_distance(coords[0], centre) for _, centre in ordered]
-        ok = F.lit(True)
+        ok = coords[0].isNotNull()
     else:
         d2s = [squared_distance(coords, centre) for _, centre in ordered]
         ok = valid_point(*coords)
-    names = [f"_dist{i}" for i in range(len(ordered))]
-    with_d = df.select("*", *[F.when(ok, d).alias(n) for d, n in zip(d2s, names)])
-    cols = [F.col(n) for n in names]
-    with_min = with_d.withColumn("_d2", cols[0] if len(cols) == 1 else F.least(*cols))
-    cid = F.coalesce(*[F.when(c == F.col("_d2"), F.lit(int(k)).cast("bigint")) for c, (k, _) in zip(cols, ordered)])
-    return with_min.withColumn("_cid", cid).drop(*names)
+    ids = F.lit([int(k) for k, _ in ordered]).cast("array<bigint>")
+    with_d = df.withColumn("_dists", F.when(ok, F.array(*d2s)))
+    with_min = with_d.withColumn("_d2", F.array_min("_dists"))
+    pos = F.array_position("_dists", F.col("_d2")).cast("int")
+    return with_min.withColumn("_cid", F.when(pos > 0, F.element_at(ids, pos))).drop("_dists")
 
 
 def array_squared_distance(vec: Column, centre: Sequence[float]) -> Column:

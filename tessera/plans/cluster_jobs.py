@@ -14,7 +14,7 @@ from tessera.functions.formatting import joined
 from tessera.functions.geometry import valid_point
 from tessera.operators import clustering as C
 from tessera.session import join_path, work_dir
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
 
@@ -35,8 +35,8 @@ def kmeans_one_step(spark: SparkSession, sf_dir: str, set_name: str = "grid", ou
     written as ``x,y`` lines."""
     out_dir = out_dir or work_dir(spark, "kmeans_one_step")
     cents = _centroids(spark, sf_dir, set_name)
-    result = C.step(_points(spark, sf_dir).select("x", "y"), cents).select(
-        "cid", "x", "y", F.col("n").cast("bigint")
+    result = materialize(
+        C.step(_points(spark, sf_dir).select("x", "y"), cents).select("cid", "x", "y", F.col("n").cast("bigint"))
     )
     _write_centroids(result, out_dir)
     return result

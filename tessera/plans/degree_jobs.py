@@ -13,7 +13,7 @@ from tessera.functions.formatting import joined, parenthesised
 from tessera.operators import degrees as D
 from tessera.session import join_path, work_dir
 from tessera.sources.catalog import load_append, recreate_text_table
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
 # Counting incoming edges per target in SQL, over a table named by parameter.
@@ -35,7 +35,7 @@ def in_degree_ranking(spark: SparkSession, sf_dir: str, out_dir: str | None = No
     """Incoming edges per target, highest first (ties by id), written as
     ``id,total`` lines in rank order."""
     out_dir = out_dir or work_dir(spark, "in_degree_ranking")
-    ranking = D.ranked(D.in_degree(_edges(spark, sf_dir)))
+    ranking = materialize(D.ranked(D.in_degree(_edges(spark, sf_dir))))
     write_lines(ranking, out_dir, joined(",", F.col("id"), F.col("total")))
     return ranking
 

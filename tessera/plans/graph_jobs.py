@@ -17,7 +17,7 @@ from tessera.operators import adjacency as A
 from tessera.operators import pregel as P
 from tessera.operators import traversal as T
 from tessera.session import join_path, work_dir
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def bfs_partition(
     out_dir = out_dir or work_dir(spark, "bfs_partition")
     g = _graph(spark, sf_dir, n_seeds)
     reached = T.bfs(g.edges, g.seeds, join_path(out_dir, "state"), rounds)
-    sizes = T.partition_sizes(g.vertices, reached)
+    sizes = materialize(T.partition_sizes(g.vertices, reached))
     write_lines(sizes, join_path(out_dir, "sizes"), joined("\t", F.col("label"), F.col("size")))
     return sizes
 
@@ -95,7 +95,7 @@ def label_partition(
     out_dir = out_dir or work_dir(spark, "label_partition")
     g = _graph(spark, sf_dir, n_seeds)
     reached = T.bfs(g.edges, g.seeds, join_path(out_dir, "state"), rounds)
-    sizes = T.partition_sizes(g.vertices, reached)
+    sizes = materialize(T.partition_sizes(g.vertices, reached))
     write_lines(sizes, join_path(out_dir, "sizes"), joined("\t", F.col("label"), F.col("size")))
     return sizes
 

@@ -16,7 +16,7 @@ from tessera.operators import aggregates as AG
 from tessera.operators import relational as R
 from tessera.session import join_path, work_dir
 from tessera.sources.catalog import load_overwrite, recreate_text_table
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
 # The employee/department join in SQL over two catalog tables named by parameter.
@@ -39,7 +39,9 @@ def employee_department_join(spark: SparkSession, sf_dir: str, out_dir: str | No
     """(dno, ename, dname) for every matching pair, written as
     ``dno<TAB>ename dname`` lines."""
     out_dir = out_dir or work_dir(spark, "employee_department_join")
-    pairs = R.employee_department_pairs(_emp(spark, sf_dir), _dep(spark, sf_dir)).select("dno", "ename", "dname")
+    pairs = materialize(
+        R.employee_department_pairs(_emp(spark, sf_dir), _dep(spark, sf_dir)).select("dno", "ename", "dname")
+    )
     line = F.concat(joined("\t", F.col("dno"), F.col("ename")), F.lit(" "), F.coalesce("dname", F.lit("")))
     write_lines(pairs, out_dir, line)
     return pairs
@@ -49,7 +51,9 @@ def employee_department_join_with_address(spark: SparkSession, sf_dir: str, out_
     """(ename, dname, address) for every matching pair, written as
     ``ename,dname,address`` lines (fields as stored, NULL as empty)."""
     out_dir = out_dir or work_dir(spark, "employee_department_join_with_address")
-    pairs = R.employee_department_pairs(_emp(spark, sf_dir), _dep(spark, sf_dir)).select("ename", "dname", "address")
+    pairs = materialize(
+        R.employee_department_pairs(_emp(spark, sf_dir), _dep(spark, sf_dir)).select("ename", "dname", "address")
+    )
     write_lines(pairs, out_dir, joined(",", F.col("ename"), F.col("dname"), F.col("address")))
     return pairs
 
@@ -104,7 +108,7 @@ def _kv(spark: SparkSession, sf_dir: str) -> DataFrame:
 def key_average(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean value per key, written as ``key<TAB>avg`` lines."""
     out_dir = out_dir or work_dir(spark, "key_average")
-    avg = AG.key_average(_kv(spark, sf_dir).select("key", "value"))
+    avg = materialize(AG.key_average(_kv(spark, sf_dir).select("key", "value")))
     write_lines(avg, out_dir, joined("\t", F.col("key"), F.col("avg")))
     return avg
 

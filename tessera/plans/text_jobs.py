@@ -17,7 +17,7 @@ from tessera.operators.ordering import with_position
 from tessera.session import join_path, work_dir
 from tessera.sources import landed as L
 from tessera.sources.catalog import incremental_load
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
 
@@ -101,7 +101,7 @@ def in_degree_from_text(spark: SparkSession, sf_dir: str, out_dir: str | None =
     """Lenient read of landed edge text, in-degree per target, ranked, written
     as ``id,total`` lines."""
     out_dir = out_dir or work_dir(spark, "in_degree_from_text")
-    ranking = D.ranked(D.in_degree(L.read_edges_lenient(_landed(spark, sf_dir))))
+    ranking = materialize(D.ranked(D.in_degree(L.read_edges_lenient(_landed(spark, sf_dir)))))
     write_lines(ranking, out_dir, joined(",", F.col("id"), F.col("total")))
     return ranking
 
@@ -116,7 +116,7 @@ def key_average_from_text(
     if fail_on_reject:
         read.fail_if_rejected()
     _quarantine(read, join_path(out_dir, "rejected"))
-    avg = AG.key_average(read.rows)
+    avg = materialize(AG.key_average(read.rows))
     write_lines(avg, join_path(out_dir, "avg"), joined("\t", F.col("key"), F.col("avg")))
     return avg
 
@@ -129,8 +129,8 @@ def employee_department_join_from_text(spark: SparkSession, sf_dir: str, out_dir
     landed = _landed(spark, sf_dir)
     e = L.read_employees_lenient(landed).where(F.col("dno").isNotNull() & (F.col("dno") != ""))
     d = L.read_departments_lenient(landed).where(F.col("dno").isNotNull() & (F.col("dno") != ""))
-    pairs = e.select("ename", "dno", "address").join(d.select("dname", "dno"), "dno").select(
-        "ename", "dname", "address"
+    pairs = materialize(
+        e.select("ename", "dno", "address").join(d.select("dname", "dno"), "dno").select("ename", "dname", "address")
     )
     write_lines(pairs, out_dir, joined(",", F.col("ename"), F.col("dname"), F.col("address")))
     return pairs
@@ -146,7 +146,7 @@ def kmeans_from_text(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     _quarantine(points, join_path(out_dir, "rejected_points"))
     _quarantine(cents_read, join_path(out_dir, "rejected_centroids"))
     cents = C.collect_centroids(cents_read.rows)
-    result = C.step(points.rows.select("x", "y"), cents)
+    result = materialize(C.step(points.rows.select("x", "y"), cents))
     write_lines(result.orderBy("cid"), join_path(out_dir, "centroids"), joined(",", F.col("x"), F.col("y")))
     return result
 
@@ -164,7 +164,7 @@ def bfs_partition_from_text(spark: SparkSession, sf_dir: str, rounds: int = 8, o
     vertices = A.vertex_set(rows)
     seeds = T.smallest_ids(rows.select("id"), 10)
     reached = T.bfs(edges, seeds, join_path(out_dir, "state"), rounds)
-    sizes = T.partition_sizes(vertices, reached)
+    sizes = materialize(T.partition_sizes(vertices, reached))
     write_lines(sizes, join_path(out_dir, "sizes"), joined("\t", F.col("label"), F.col("size")))
     return sizes
 
