@@ -2,7 +2,8 @@
 
 Tables are declared with explicit column types and no schema inference.  The
 text options keep values exactly as stored: no trimming of leading or trailing
-spaces, and quoting so that commas and quotes inside values survive.  Each
+spaces, quoting so that commas and quotes inside values survive, and a backslash-N marker
+for NULL so that an empty string stays an empty string.  Each
 declaration gets a fresh location under the caller's folder, so dropping and
 recreating a table never sees rows of an earlier run.
 """
@@ -18,7 +19,7 @@ from tessera.session import join_path
 
 TEXT_OPTIONS = (
     "sep ',', header 'false', ignoreLeadingWhiteSpace 'false', "
-    "ignoreTrailingWhiteSpace 'false', quote '\"', escape '\"', mode 'FAILFAST'"
+    "ignoreTrailingWhiteSpace 'false', quote '\"', escape '\"', nullValue '\\\\N', mode 'FAILFAST'"
 )
 
 
