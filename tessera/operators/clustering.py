@@ -144,8 +144,8 @@ def kmeans(
             new, sizes = _rows_to_centroids(rows, coords)
             if log is not None:
                 spark.createDataFrame(
-                    [(cid, *pos, sizes[cid]) for cid, pos in new],
-                    "cid bigint, " + ", ".join(f"{c} double" for c in coords) + ", n bigint",
+                    [(r, cid, *pos, sizes[cid]) for cid, pos in new],
+                    "round int, cid bigint, " + ", ".join(f"{c} double" for c in coords) + ", n bigint",
                 ).write.mode("overwrite").parquet(log.round_path(r))
                 log.commit(r)
             old = dict(cents)

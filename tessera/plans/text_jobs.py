@@ -169,24 +169,34 @@ def bfs_partition_from_text(spark: SparkSession, sf_dir: str, rounds: int = 8, o
     return sizes
 
 
-def adjacency_upsert(spark: SparkSession, sf_dir: str, table_dir: str | None = None) -> DataFrame:
+def adjacency_upsert(
+    spark: SparkSession, sf_dir: str, table: str = "vertex_adjacency_current", table_dir: str | None = None
+) -> DataFrame:
     """Merge landed adjacency lines into the vertex table: for each id with
     valid lines, the line with the greatest (file_name, line_no) replaces its
-    list; new ids are added.  The table lives in versioned folders: the merge
-    writes version 1 next to version 0 (never overwriting what it reads), and
-    invalid lines are reported in ``<table>/ignored``."""
+    list; new ids are added.  The catalog table ``table`` points at the current
+    version folder; the merge writes the next version beside it (never
+    overwriting what it reads) and then repoints the table, so readers switch
+    at once.  Invalid lines are reported in ``<table_dir>/ignored``."""
     table_dir = table_dir or work_dir(spark, "adjacency_upsert")
     v0 = join_path(table_dir, "version-0")
     A.distinct_rows(read_table(spark, sf_dir, "vertex_adjacency").select("id", "adjacent")).write.mode(
         "overwrite"
     ).parquet(v0)
+    _point_table(spark, table, v0)
     read = L.read_adjacency_strict(_landed(spark, sf_dir))
     read.rejected.write.mode("overwrite").parquet(join_path(table_dir, "ignored"))
     updates = read.rows.select("id", "adjacent", F.struct("file_name", "line_no").alias("version"))
-    merged = A.upsert(spark.read.parquet(v0), updates)
+    merged = A.upsert(spark.table(table), updates)
     v1 = join_path(table_dir, "version-1")
     merged.write.mode("overwrite").parquet(v1)
-    return spark.read.parquet(v1)
+    _point_table(spark, table, v1)
+    return spark.table(table)
+
+
+def _point_table(spark: SparkSession, table: str, location: str) -> None:
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
+    spark.sql(f"CREATE TABLE IDENTIFIER(:t) USING parquet LOCATION '{location}'", args={"t": table})
 
 
 def edge_table_incremental_load(
