@@ -381,3 +381,32 @@ def test_approximate_summaries_within_bounds(spark):
         assert any(abs(p - r.q * n) <= 0.01 * n + 1 for p in positions)
     heavy = {r.id for r in AP.heavy_targets(e).collect()}
     assert heavy == {v for v, c in indeg.items() if c >= 0.01 * len(rows)}
+
+
+def test_hop_distance_program_matches_bfs(spark):
+    edges = _random_graph(70, 120, 17)
+    e = src_dst(spark, edges)
+    verts = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    got = {r.id: r.distance for r in P.hop_distance_program(verts, e, 0, 20).collect() if r.distance is not None}
+    assert got == {v: d for v, (_, d) in _bfs(edges, [0]).items()}
+
+
+def test_key_median_rank_bound(spark):
+    random.seed(4)
+    rows = [(k, random.choice([random.uniform(-5, 5), None, float("nan")])) for k in (1, 2, 3) for _ in range(400)]
+    rows += [(4, None)]
+    got = {r.key: r.median for r in AP.key_median(spark.createDataFrame(rows, "key int, value double")).collect()}
+    assert set(got) == {1, 2, 3}
+    for k, m in got.items():
+        vals = sorted(v for kk, v in rows if kk == k and v is not None and not math.isnan(v))
+        n = len(vals)
+        assert any(abs((i + 1) - n / 2) <= 0.01 * n + 1 for i, v in enumerate(vals) if v == m)
+
+
+def test_sampled_step_with_whole_sample_is_the_step(spark):
+    random.seed(6)
+    pts = spark.createDataFrame([(random.uniform(0, 9), random.uniform(0, 9)) for _ in range(200)], "x double, y double")
+    cents = [(0, (2.0, 2.0)), (1, (7.0, 7.0))]
+    full = sorted((r.cid, round(r.x, 9), r.n) for r in C.step(pts, cents).collect())
+    sampled = sorted((r.cid, round(r.x, 9), r.n) for r in C.sampled_step(pts, cents, fraction=1.0).collect())
+    assert full == sampled

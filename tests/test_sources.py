@@ -68,3 +68,19 @@ def test_incremental_load_is_exactly_once_across_restarts(spark):
     final = incremental_load(spark, src, table, loads_per_commit=2)
     got = sorted(tuple(r) for r in final.select("node", "link", "batch_no").collect())
     assert got == sorted(rows)
+
+
+def test_text_files_round_trip_line_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.session import join_path
+    from tessera.sources.sinks import write_delimited
+
+    folder = join_path(work_dir(spark, "test-text"), "pairs")
+    rows = [(i, float(i) / 4) for i in range(50)]
+    write_delimited(spark.createDataFrame(rows, "key int, value double").coalesce(1), folder)
+    lines = L.read_text_files(spark, folder, "pairs")
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 51))
+    back = L.read_pairs_strict(lines).rows.select("key", "value")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    assert lines.where(F.col("line") == "").count() == 0
