@@ -191,15 +191,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
-def _checksum(e: DataFrame) -> tuple:
-    return tuple(
-        e.agg(
-            F.count(F.lit(1)),
-            F.sum(F.col("a").cast("decimal(38,0)")),
-            F.sum(F.col("b").cast("decimal(38,0)")),
-            F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
-        ).first()
-    )
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest id: each
+    larger end ``a`` has one edge and no centre ``b`` is itself a larger end.
+    Neither contraction changes such an edge set, so the loop can stop."""
+    leaves = e.groupBy("a").agg(F.count(F.lit(1)).alias("k"))
+    branching = leaves.where(F.col("k") > 1).select("a")
+    chained = e.select(F.col("b").alias("a")).join(leaves.select("a"), "a", "left_semi")
+    return branching.unionByName(chained).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "node", dst: str = "link", max_iter: int = 100) -> DataFrame:
@@ -209,7 +208,7 @@ def connected_components(edges: DataFrame, src: str = "node", dst: str = "link",
     converges in a logarithmic number of rounds rather than the graph's
     diameter.  It is run on negated ids, so its smallest-id stars become
     largest-id components.  The edge set is checkpointed every round; the loop
-    ends when a round leaves it unchanged (count and three sums agree)."""
+    ends as soon as it is a forest of stars, which no further round changes."""
     counted = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
     vertices = counted.select(F.explode(F.array(src, dst)).alias("id")).distinct()
     e = (
@@ -219,13 +218,10 @@ def connected_components(edges: DataFrame, src: str = "node", dst: str = "link",
         .distinct()
         .checkpoint()
     )
-    prev = _checksum(e)
     for _ in range(max_iter):
-        e = _small_star(_large_star(e)).checkpoint()
-        cur = _checksum(e)
-        if cur == prev:
+        if _is_star_forest(e):
             break
-        prev = cur
+        e = _small_star(_large_star(e)).checkpoint()
     rep = (
         e.select(F.col("a").alias("u"), F.col("b").alias("v"))
         .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
