@@ -5,10 +5,8 @@ from __future__ import annotations
 
 import heapq
 import math
-import os
 import random
-import uuid
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
