@@ -3,6 +3,8 @@ and a k-means step shuffles cluster sums, never points."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from tessera.operators import clustering as C
@@ -11,7 +13,11 @@ from tessera.sources.tables import read_table
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_kmeans_step_exchanges_only_cluster_sums(spark, data_root):
