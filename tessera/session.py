@@ -41,3 +41,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path segments with '/', for local paths and URIs alike."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def cluster_conf(total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
+    """Session settings suited to these jobs on a large cluster, to pass to
+    ``SparkSession.builder.config``.
+
+    * Shuffles start with about three partitions per core and adaptive execution
+      coalesces small ones to ~256 MB and splits skewed join partitions, so a key
+      holding a large share of rows does not become one task.
+    * File scans split at 256 MB so that scan tasks fit in executor memory.
+    * Generated methods above HotSpot's 8000-byte limit fall back to compiled
+      expression code instead of running interpreted.
+    * Streams keep their state in RocksDB, which spills to local disk, so large
+      de-duplication state does not have to fit in memory.
+    * Checkpoint files of finished jobs are cleaned once unreferenced.
+    """
+    partitions = max(200, 3 * total_cores)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.executor.memory": f"{executor_memory_gb}g",
+    }
