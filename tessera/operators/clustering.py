@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
-from tessera.operators.state import RoundLog
+from tessera.operators.state import CommitLog
 
 Centroids = list[tuple[int, tuple[float, ...]]]
 
@@ -126,12 +126,12 @@ def kmeans(
     cluster vanished in a round.  The points are persisted once; per round only
     the new centroids (one row per cluster) reach the driver."""
     spark = points.sparkSession
-    log = RoundLog(spark, state_dir) if state_dir else None
+    log = CommitLog(spark, state_dir, "round") if state_dir else None
     start, sizes = 0, {}
     if log is not None:
         last = log.last_committed()
         if last is not None:
-            rows = spark.read.parquet(log.round_path(last)).collect()
+            rows = spark.read.parquet(log.path_of(last)).collect()
             cents, sizes = _rows_to_centroids(rows, coords)
             start = last
     if start >= rounds or (stop_after is not None and start >= stop_after):
@@ -143,11 +143,11 @@ def kmeans(
             rows = step(data, cents, coords).collect()
             new, sizes = _rows_to_centroids(rows, coords)
             if log is not None:
-                spark.createDataFrame(
+                saved = spark.createDataFrame(
                     [(r, cid, *pos, sizes[cid]) for cid, pos in new],
-                    "round int, cid bigint, " + ", ".join(f"{c} double" for c in coords) + ", n bigint",
-                ).write.mode("overwrite").parquet(log.round_path(r))
-                log.commit(r)
+                    "round_no int, cid bigint, " + ", ".join(f"{c} double" for c in coords) + ", n bigint",
+                )
+                log.commit(r, log.write(r, saved))
             old = dict(cents)
             moved = max((math.dist(old[cid], pos) for cid, pos in new), default=0.0)
             vanished = len(new) < len(cents)

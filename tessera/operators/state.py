@@ -1,16 +1,21 @@
-"""Round-by-round state of iterative jobs, kept in folders so that a job can
-stop and resume.
-
-Each round writes ``<state_dir>/rounds/round-<r>`` and then appends ``r`` to an
-append-only commit log in ``<state_dir>/commits``.  A round counts as done only
-once its commit entry exists, so a partly written round is never used, a
-committed round is never applied twice, and a restart continues after the last
-committed round.  Reading the round folders back also cuts the query lineage,
-so plans stay the same size however many rounds run.
+"""Committed state of restartable jobs, kept in folders that are never
+rewritten.
+
+Every write goes to a new attempt folder ``<root>/data/<key>=<k>/run=<id>``;
+once it is complete, a row ``(<key>, run)`` is appended to the commit log in
+``<root>/commits``.  Readers see only committed attempts, the latest one for
+each key.  A write interrupted before its commit leaves an attempt that nothing
+reads, a committed key is never applied twice, and a restart continues after
+the last committed key.  Nothing is deleted or overwritten, so a state folder
+can be shared safely between a stopped run and its restart.  Reading committed
+state back from its folders also cuts the query lineage, so iterative plans do
+not grow.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,37 +23,85 @@ from pyspark.sql import functions as F
 from tessera.session import join_path
 
 
-class RoundLog:
-    """The round folders and commit log of one job's state folder."""
+def new_run() -> str:
+    """A fresh attempt id."""
+    return uuid.uuid4().hex[:16]
+
+
+def _missing(exc: AnalysisException) -> bool:
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+
+class CommitLog:
+    """Attempt folders and the commit log under one root, keyed by ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "round"):
         self.spark = spark
-        self.state_dir = state_dir
+        self.root = root
+        self.key = key
 
-    def last_committed(self) -> int | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(join_path(self.state_dir, "commits")).agg(F.max("round")).first()
+            return self.spark.read.parquet(join_path(self.root, "commits"))
         except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None  # nothing committed yet
+            if _missing(exc):
+                return None
             raise
-        return None if row[0] is None else int(row[0])
 
-    def round_path(self, r: int) -> str:
-        return join_path(self.state_dir, "rounds", f"round-{r:05d}")
+    def last_committed(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        value = commits.agg(F.max(self.key)).first()[0]
+        return None if value is None else int(value)
+
+    def write(self, k: int, df: DataFrame, kind: str = "data", run: str | None = None) -> str:
+        """Write an attempt for key ``k`` without committing it; returns its
+        run id (pass ``run`` to write several kinds of output in one attempt)."""
+        run = run or new_run()
+        df.write.parquet(self.attempt_path(k, run, kind))
+        return run
+
+    def commit_many(self, keys: list[int], run: str) -> None:
+        rows = [(int(k), run) for k in keys]
+        self.spark.createDataFrame(rows, f"{self.key} long, run string").write.mode("append").parquet(
+            join_path(self.root, "commits")
+        )
 
-    def commit(self, r: int) -> None:
-        self.spark.createDataFrame([(r,)], "round int").write.mode("append").parquet(
-            join_path(self.state_dir, "commits")
+    def commit(self, k: int, run: str) -> None:
+        self.spark.createDataFrame([(int(k), run)], f"{self.key} long, run string").write.mode("append").parquet(
+            join_path(self.root, "commits")
         )
 
-    def write_round(self, r: int, df: DataFrame) -> DataFrame:
-        """Write round ``r`` (replacing any uncommitted attempt), commit it and
-        return it read back from the folder."""
-        path = self.round_path(r)
-        df.write.mode("overwrite").parquet(path)
-        self.commit(r)
-        return self.spark.read.parquet(path)
+    def write_committed(self, k: int, df: DataFrame) -> DataFrame:
+        """Write and commit key ``k``; returns it read back from its folder."""
+        run = self.write(k, df)
+        self.commit(k, run)
+        return self.spark.read.parquet(self.attempt_path(k, run))
+
+    def attempt_path(self, k: int, run: str, kind: str = "data") -> str:
+        return join_path(self.root, kind, f"{self.key}={int(k)}", f"run={run}")
+
+    def committed_runs(self) -> DataFrame:
+        """(key, run) of the latest committed attempt of every key."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], f"{self.key} long, run string")
+        return commits.groupBy(self.key).agg(F.max("run").alias("run"))
+
+    def path_of(self, k: int) -> str:
+        row = self.committed_runs().where(F.col(self.key) == k).first()
+        if row is None:
+            raise KeyError(f"{self.key} {k} is not committed under {self.root}")
+        return self.attempt_path(k, row["run"])
 
-    def read_rounds(self, upto: int) -> DataFrame:
-        return self.spark.read.parquet(*[self.round_path(r) for r in range(upto + 1)])
+    def read(self, kind: str = "data", upto: int | None = None) -> DataFrame:
+        """Rows of all committed attempts (with ``key`` as a column), up to and
+        including key ``upto``.  Runs are matched by a broadcast semi-join with
+        the commit log, which has one row per committed key."""
+        runs = self.committed_runs()
+        if upto is not None:
+            runs = runs.where(F.col(self.key) <= upto)
+        data = self.spark.read.parquet(join_path(self.root, kind))
+        data = data.withColumn(self.key, F.col(self.key).cast("long"))
+        return data.join(F.broadcast(runs), [self.key, "run"], "left_semi").drop("run")

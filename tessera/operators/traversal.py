@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.state import RoundLog
+from tessera.operators.state import CommitLog
 
 # A frontier with at most this many rows is broadcast to the edge join.
 BROADCAST_FRONTIER_ROWS = 2_000_000
@@ -61,30 +61,32 @@ def bfs(
     id among the seeds at that depth.  A label never changes once set.
     ``rounds=None`` runs until the frontier is empty.  Round ``r`` writes the
     vertices it assigned to ``state_dir``; the state after round ``r`` is the
-    union of rounds 0..r, and a run resumes after the last committed round.
+    union of rounds 0..r, and a run resumes after the last committed round
+    (see :class:`~tessera.operators.state.CommitLog`).
     ``stop_after`` interrupts the run after that round."""
     spark = edges.sparkSession
-    log = RoundLog(spark, state_dir)
+    log = CommitLog(spark, state_dir, "round")
     pick = F.max if tie == "max" else F.min
     last = log.last_committed()
     if last is None:
-        log.write_round(0, seeds.select("id", F.col("id").alias("label"), F.lit(0).alias("depth")).distinct())
+        start = seeds.select("id", F.col("id").alias("label"), F.lit(0).alias("depth")).distinct()
+        log.write_committed(0, start)
         last = 0
     e = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         r = last
         while (rounds is None or r < rounds) and (stop_after is None or r < stop_after):
-            frontier = spark.read.parquet(log.round_path(r))
+            frontier = spark.read.parquet(log.path_of(r))
             size = frontier.count()
             if size == 0:
                 break
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), "label"), size)
             offers = e.join(f, "src").groupBy(F.col("dst").alias("id")).agg(pick("label").alias("label"))
-            visited = log.read_rounds(r).select("id")
+            visited = log.read(upto=r).select("id")
             new = offers.join(visited, "id", "left_anti").select("id", "label", F.lit(r + 1).alias("depth"))
-            log.write_round(r + 1, new)
+            log.write_committed(r + 1, new)
             r += 1
-        return log.read_rounds(r)
+        return log.read(upto=r).select("id", "label", "depth")
     finally:
         e.unpersist()
 

@@ -97,7 +97,7 @@ def orphan_employee_rows(spark: SparkSession, sf_dir: str, out_dir: str | None =
     Parquet quarantine table."""
     out_dir = out_dir or work_dir(spark, "orphan_employee_rows")
     orphans = R.orphan_employees(_emp(spark, sf_dir), _dep(spark, sf_dir))
-    orphans.write.mode("overwrite").parquet(out_dir)
+    orphans.write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

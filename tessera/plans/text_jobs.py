@@ -16,7 +16,7 @@ from tessera.operators import traversal as T
 from tessera.operators.ordering import with_position
 from tessera.session import join_path, work_dir
 from tessera.sources import landed as L
-from tessera.sources.catalog import incremental_load
+from tessera.sources.catalog import drop_external_table, incremental_load
 from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def _landed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _quarantine(read: L.StrictRead, path: str) -> None:
-    read.rejected.write.mode("overwrite").parquet(path)
+    read.rejected.write.parquet(path)
 
 
 def edge_lines_lenient(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def landed_lines_quarantine(spark: SparkSession, sf_dir: str, out_dir: str | Non
     """Every rejected line of every dataset with its reason, written as a
     Parquet quarantine table."""
     out_dir = out_dir or work_dir(spark, "landed_lines_quarantine")
-    L.quarantine(_landed(spark, sf_dir)).write.mode("overwrite").parquet(out_dir)
+    L.quarantine(_landed(spark, sf_dir)).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -180,22 +180,20 @@ def adjacency_upsert(
     at once.  Invalid lines are reported in ``<table_dir>/ignored``."""
     table_dir = table_dir or work_dir(spark, "adjacency_upsert")
     v0 = join_path(table_dir, "version-0")
-    A.distinct_rows(read_table(spark, sf_dir, "vertex_adjacency").select("id", "adjacent")).write.mode(
-        "overwrite"
-    ).parquet(v0)
+    A.distinct_rows(read_table(spark, sf_dir, "vertex_adjacency").select("id", "adjacent")).write.parquet(v0)
     _point_table(spark, table, v0)
     read = L.read_adjacency_strict(_landed(spark, sf_dir))
-    read.rejected.write.mode("overwrite").parquet(join_path(table_dir, "ignored"))
+    read.rejected.write.parquet(join_path(table_dir, "ignored"))
     updates = read.rows.select("id", "adjacent", F.struct("file_name", "line_no").alias("version"))
     merged = A.upsert(spark.table(table), updates)
     v1 = join_path(table_dir, "version-1")
-    merged.write.mode("overwrite").parquet(v1)
+    merged.write.parquet(v1)
     _point_table(spark, table, v1)
     return spark.table(table)
 
 
 def _point_table(spark: SparkSession, table: str, location: str) -> None:
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
+    drop_external_table(spark, table)
     spark.sql(f"CREATE TABLE IDENTIFIER(:t) USING parquet LOCATION '{location}'", args={"t": table})
 
 

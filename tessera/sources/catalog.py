@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.state import CommitLog, new_run
 from tessera.session import join_path
 
 TEXT_OPTIONS = (
@@ -27,12 +28,24 @@ def recreate_text_table(spark: SparkSession, name: str, schema: str, folder: str
     """Drop ``name`` if it exists and declare it again over text in a new
     location under ``folder``; returns that location."""
     location = join_path(folder, f"{name}-{uuid.uuid4().hex[:8]}")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+    drop_external_table(spark, name)
     spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({schema}) USING csv OPTIONS ({TEXT_OPTIONS}) LOCATION '{location}'",
               args={"t": name})
     return location
 
 
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drop table ``name`` if it exists.  Only external tables (metadata over a
+    folder) are dropped; dropping keeps their files.  A managed table would
+    lose its data, so it is refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"refusing to drop managed table {name!r}; its data would be deleted")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+
+
 def load_overwrite(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace the rows of table ``name`` (columns matched by position)."""
     rows.write.insertInto(name, overwrite=True)
@@ -53,33 +66,27 @@ def incremental_load(
 ) -> DataFrame:
     """Append ``source`` to a Parquet table load by load, exactly once.
 
-    The table is partitioned by the load column.  Pending loads are written
-    in groups with dynamic partition overwrite, so repeating a write after a
-    crash replaces the same partitions instead of adding rows again; then the
-    loads are appended to a commit log (``_loads``).  On restart, committed
-    loads are skipped and an uncommitted group is simply written again.
+    Pending loads are written in groups as new attempt folders
+    (``<table>/data/<load_col>=<load>/run=<id>``, appended, never
+    overwritten), then recorded in the commit log.  Readers see only committed
+    attempts, so a group interrupted before its commit is invisible and is
+    written again on restart, while committed loads are skipped.
     ``stop_after_commits`` interrupts the run (for testing restarts).  Returns
     the table as it stands."""
-    data_dir = join_path(table_dir, "data")
-    log_dir = join_path(table_dir, "loads")
-    try:
-        committed = spark.read.parquet(log_dir).select(load_col)
-    except Exception:
-        committed = spark.createDataFrame([], f"{load_col} int")
-    loads = source.select(load_col).distinct().join(committed, load_col, "left_anti")
+    log = CommitLog(spark, table_dir, load_col)
+    committed = log.committed_runs().select(F.col(load_col).cast("long").alias("_load"))
+    loads = source.select(F.col(load_col).cast("long").alias("_load")).distinct().join(committed, "_load", "left_anti")
     pending = sorted(r[0] for r in loads.collect())
     commits = 0
     for i in range(0, len(pending), loads_per_commit):
         group = pending[i : i + loads_per_commit]
-        part = source.where(F.col(load_col).isin(group))
-        (
-            part.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(load_col)
-            .parquet(data_dir)
-        )
-        spark.createDataFrame([(g,) for g in group], f"{load_col} int").write.mode("append").parquet(log_dir)
+        run = new_run()
+        part = source.where(F.col(load_col).isin(group)).withColumn("run", F.lit(run))
+        part.write.mode("append").partitionBy(load_col, "run").parquet(join_path(table_dir, "data"))
+        log.commit_many(group, run)
         commits += 1
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
-    return spark.read.parquet(data_dir)
+    if log.last_committed() is None:
+        return source.limit(0)
+    return log.read()

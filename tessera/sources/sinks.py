@@ -19,7 +19,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def write_lines(df: DataFrame, path: str, line: Column) -> None:
     """Write ``line`` for every row of ``df`` as text part files.  When ``df``
     is sorted, part files follow the order (part-00000 holds the first rows)."""
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
