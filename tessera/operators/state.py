@@ -89,6 +89,16 @@ class CommitLog:
             return self.spark.createDataFrame([], f"{self.key} long, run string")
         return commits.groupBy(self.key).agg(F.max("run").alias("run"))
 
+    def runs(self) -> dict[int, str]:
+        """Latest committed run of every key, as a driver-side dict (one entry
+        per committed key: rounds or loads, not rows)."""
+        return {int(r[self.key]): r["run"] for r in self.committed_runs().collect()}
+
+    def read_runs(self, runs: dict[int, str], upto: int, kind: str = "data") -> DataFrame:
+        """Rows of the given committed attempts for keys ``0..upto``, read from
+        their folders directly (no commit-log lookup)."""
+        return self.spark.read.parquet(*[self.attempt_path(k, runs[k], kind) for k in range(upto + 1)])
+
     def path_of(self, k: int) -> str:
         row = self.committed_runs().where(F.col(self.key) == k).first()
         if row is None:

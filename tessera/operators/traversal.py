@@ -67,26 +67,27 @@ def bfs(
     spark = edges.sparkSession
     log = CommitLog(spark, state_dir, "round")
     pick = F.max if tie == "max" else F.min
-    last = log.last_committed()
-    if last is None:
+    runs = log.runs()
+    if not runs:
         start = seeds.select("id", F.col("id").alias("label"), F.lit(0).alias("depth")).distinct()
-        log.write_committed(0, start)
-        last = 0
+        runs[0] = log.write(0, start)
+        log.commit(0, runs[0])
     e = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        r = last
+        r = max(runs)
         while (rounds is None or r < rounds) and (stop_after is None or r < stop_after):
-            frontier = spark.read.parquet(log.path_of(r))
+            frontier = spark.read.parquet(log.attempt_path(r, runs[r]))
             size = frontier.count()
             if size == 0:
                 break
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), "label"), size)
             offers = e.join(f, "src").groupBy(F.col("dst").alias("id")).agg(pick("label").alias("label"))
-            visited = log.read(upto=r).select("id")
+            visited = log.read_runs(runs, r).select("id")
             new = offers.join(visited, "id", "left_anti").select("id", "label", F.lit(r + 1).alias("depth"))
-            log.write_committed(r + 1, new)
+            runs[r + 1] = log.write(r + 1, new)
+            log.commit(r + 1, runs[r + 1])
             r += 1
-        return log.read(upto=r).select("id", "label", "depth")
+        return log.read_runs(runs, r).select("id", "label", "depth")
     finally:
         e.unpersist()
 
