@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.formatting import joined
 from tessera.operators import adjacency as A
@@ -319,3 +320,24 @@ EDGES_TO_ADJACENCY_SQL = """
 SELECT node AS id, list(link ORDER BY link) AS adjacent, count(*) AS n
 FROM link_edges WHERE node IS NOT NULL AND link IS NOT NULL GROUP BY node
 """
+
+
+def partition_growth(spark: SparkSession, sf_dir: str, rounds: int = 8, n_seeds: int = 10) -> DataFrame:
+    """How each seed's partition grows: per (label, depth), the vertices the
+    breadth-first partition assigned at that hop and the running total up to
+    it.  Read from the per-round snapshots, so it shows where growth stalls."""
+    g = _graph(spark, sf_dir, n_seeds)
+    reached = T.bfs(g.edges, g.seeds, work_dir(spark, "partition_growth"), rounds)
+    per_round = reached.groupBy("label", "depth").agg(F.count(F.lit(1)).alias("vertices"))
+    running = Window.partitionBy("label").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    return per_round.select(
+        "label", F.col("depth").cast("int").alias("depth"), "vertices",
+        F.sum("vertices").over(running).cast("bigint").alias("total"),
+    )
+
+
+PARTITION_GROWTH_SQL = f"""
+SELECT label, depth, count(*) AS vertices,
+       sum(count(*)) OVER (PARTITION BY label ORDER BY depth)::BIGINT AS total
+FROM ({BFS_PARTITION_VERTICES_SQL}) WHERE label IS NOT NULL GROUP BY label, depth
+"""

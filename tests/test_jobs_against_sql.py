@@ -31,6 +31,7 @@ CASES = {
     "vertex_program_partition": (GJ.vertex_program_partition, GJ.VERTEX_PROGRAM_PARTITION_SIZES_SQL),
     "max_label_propagation": (GJ.max_label_propagation, GJ.MAX_LABEL_PROPAGATION_SQL),
     "partition_edge_cut": (GJ.partition_edge_cut, GJ.PARTITION_EDGE_CUT_SQL),
+    "partition_growth": (GJ.partition_growth, GJ.PARTITION_GROWTH_SQL),
     "shortest_paths": (GJ.shortest_paths, GJ.SHORTEST_PATHS_SQL),
     "bounded_weighted_shortest_paths": (GJ.bounded_weighted_shortest_paths, GJ.BOUNDED_WEIGHTED_SHORTEST_PATHS_SQL),
     "adjacency_to_edges": (GJ.adjacency_to_edges, GJ.ADJACENCY_TO_EDGES_SQL),
