@@ -47,11 +47,36 @@ def squared_distance(coords: Sequence[Column], centre: Sequence[float]) -> Colum
     return total
 
 
+def _double(v: float) -> str:
+    """A SQL DOUBLE literal for ``v`` (round-trip exact)."""
+    return f"({float(v)!r}D)"
+
+
+def _distances_sql(coords: Sequence[str], centroids, array: bool) -> str:
+    """SQL for the array of squared distances to every centroid, in order.
+    One expression string is parsed once on the JVM side instead of being
+    assembled from thousands of Column objects."""
+    if array:
+        vec = f"`{coords[0]}`"
+        parts = [
+            f"aggregate(zip_with({vec}, array({', '.join(_double(v) for v in centre)}), (a, b) -> (a - b) * (a - b)), "
+            "0D, (acc, t) -> acc + t)"
+            for _, centre in centroids
+        ]
+    else:
+        parts = [
+            " + ".join(f"(`{c}` - {_double(v)}) * (`{c}` - {_double(v)})" for c, v in zip(coords, centre))
+            for _, centre in centroids
+        ]
+    return "array(" + ", ".join(parts) + ")"
+
+
 def with_nearest(
-    df: DataFrame, coords: Sequence[Column], centroids: Sequence[tuple[int, Sequence[float]]], array: bool = False
+    df: DataFrame, coords: Sequence[str], centroids: Sequence[tuple[int, Sequence[float]]], array: bool = False
 ) -> DataFrame:
     """``df`` plus ``_d2`` (squared distance to the nearest centroid) and
     ``_cid`` (its id, the smallest on a tie); both NULL for an invalid point.
+    ``coords`` names the coordinate columns (one array column with ``array``).
 
     The distances to all centroids, in cid order, form one array per row;
     its minimum is the nearest distance and ``array_position`` finds the first
@@ -61,13 +86,11 @@ def with_nearest(
         raise ValueError("the centroid set is empty")
     ordered = sorted(centroids, key=lambda c: c[0])
     if array:
-        d2s = [array_squared_distance(coords[0], centre) for _, centre in ordered]
-        ok = coords[0].isNotNull()
+        ok = F.col(coords[0]).isNotNull()
     else:
-        d2s = [squared_distance(coords, centre) for _, centre in ordered]
-        ok = valid_point(*coords)
+        ok = valid_point(*[F.col(c) for c in coords])
     ids = F.lit([int(k) for k, _ in ordered]).cast("array<bigint>")
-    with_d = df.withColumn("_dists", F.when(ok, F.array(*d2s)))
+    with_d = df.withColumn("_dists", F.when(ok, F.expr(_distances_sql(coords, ordered, array))))
     with_min = with_d.withColumn("_d2", F.array_min("_dists"))
     pos = F.array_position("_dists", F.col("_d2")).cast("int")
     return with_min.withColumn("_cid", F.when(pos > 0, F.element_at(ids, pos))).drop("_dists")

@@ -57,7 +57,7 @@ def assign(points: DataFrame, cents: Centroids, coords: Sequence[str] = ("x", "y
     """``points`` plus ``cid`` and ``distance`` of the nearest centroid (NULL
     for a point with a NULL or NaN coordinate)."""
     G.prefer_compiled_code(points.sparkSession)
-    near = G.with_nearest(points, [F.col(c) for c in coords], cents)
+    near = G.with_nearest(points, list(coords), cents)
     return near.withColumn("cid", F.col("_cid")).withColumn("distance", F.sqrt("_d2")).drop("_cid", "_d2")
 
 
@@ -218,7 +218,7 @@ def kmeans_arrays(vectors: DataFrame, cents: Centroids, dim: int, rounds: int =
     try:
         for _ in range(rounds):
             rows = (
-                G.with_nearest(data, [F.col("v")], cents, array=True)
+                G.with_nearest(data, ["v"], cents, array=True)
                 .select(F.col("_cid").alias("cid"), "v")
                 .groupBy("cid")
                 .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col("v")[i]).alias(f"c{i}") for i in range(dim)])
