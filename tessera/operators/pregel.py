@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 _MERGES = {"max": F.max, "min": F.min, "sum": F.sum}
@@ -59,7 +59,8 @@ def pregel(
     state = state.withColumn("active", F.lit(True)).checkpoint()
     edge_cols = [c for c in edges.columns if c not in ("src", "dst")]
     e = edges.select("src", "dst", *[F.col(c).alias(f"edge_{c}") for c in edge_cols])
-    for _ in range(max_iter):
+    for step in range(max_iter):
+        sent = Observation(f"messages_{step}")
         srcs = state.where("active").select(F.col("id").alias("src"), F.col("attr").alias("src_attr"))
         dsts = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"))
         trip = e.join(srcs, "src").join(dsts, "dst")
@@ -70,9 +71,10 @@ def pregel(
             .where(F.col("msg").isNotNull())
             .groupBy("id")
             .agg(agg("msg").alias("msg"))
+            .observe(sent, F.count(F.lit(1)).alias("rows"))
             .checkpoint()
         )
-        if msg.isEmpty():
+        if sent.get["rows"] == 0:
             break
         state = (
             state.join(msg, "id", "left")

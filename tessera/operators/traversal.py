@@ -13,7 +13,7 @@ Round state is written to a folder or checkpointed, which cuts the lineage.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.state import CommitLog
@@ -68,23 +68,25 @@ def bfs(
     log = CommitLog(spark, state_dir, "round")
     pick = F.max if tie == "max" else F.min
     runs = log.runs()
+    size = None
     if not runs:
         start = seeds.select("id", F.col("id").alias("label"), F.lit(0).alias("depth")).distinct()
-        runs[0] = log.write(0, start)
+        runs[0], size = _write_counted(log, 0, start)
         log.commit(0, runs[0])
     e = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         r = max(runs)
         while (rounds is None or r < rounds) and (stop_after is None or r < stop_after):
             frontier = spark.read.parquet(log.attempt_path(r, runs[r]))
-            size = frontier.count()
+            if size is None:
+                size = frontier.count()
             if size == 0:
                 break
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), "label"), size)
             offers = e.join(f, "src").groupBy(F.col("dst").alias("id")).agg(pick("label").alias("label"))
             visited = log.read_runs(runs, r).select("id")
             new = offers.join(visited, "id", "left_anti").select("id", "label", F.lit(r + 1).alias("depth"))
-            runs[r + 1] = log.write(r + 1, new)
+            runs[r + 1], size = _write_counted(log, r + 1, new)
             log.commit(r + 1, runs[r + 1])
             r += 1
         return log.read_runs(runs, r).select("id", "label", "depth")
@@ -92,6 +94,14 @@ def bfs(
         e.unpersist()
 
 
+def _write_counted(log: CommitLog, k: int, df: DataFrame) -> tuple[str, int]:
+    """Write an attempt and count its rows in the same job (an observed
+    metric), so the loop needs no separate count of the next frontier."""
+    obs = Observation(f"rows_{k}")
+    run = log.write(k, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return run, int(obs.get["rows"])
+
+
 def per_vertex(vertices: DataFrame, reached: DataFrame) -> DataFrame:
     """Every vertex with its label and depth, NULL where unreached."""
     return vertices.select("id").join(reached.select("id", "label", "depth"), "id", "left")
@@ -155,13 +165,15 @@ def weighted_distances(
         while size > 0 and (max_edges is None or k < max_edges):
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), F.col("distance").alias("d")), size)
             cand = w.join(f, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
+            obs = Observation(f"improved_{k}")
             improved = (
                 cand.join(dist, "id", "left")
                 .where(F.col("distance").isNull() | (F.col("nd") < F.col("distance")))
                 .select("id", F.col("nd").alias("distance"))
+                .observe(obs, F.count(F.lit(1)).alias("rows"))
                 .checkpoint()
             )
-            size = improved.count()
+            size = int(obs.get["rows"])
             if size:
                 dist = (
                     dist.join(improved.withColumnRenamed("distance", "nd"), "id", "full")
