@@ -190,7 +190,7 @@ def read_text_files(spark, paths: list[str] | str, dataset: str) -> DataFrame:
     and ``line_no`` the 1-based line number within it.  Line numbers come from
     one sequential read per file (``wholetext``), so use it for moderately sized
     files; large files are better landed already as rows."""
-    df = spark.read.text(paths, wholetext=True).withColumn("file_name", F.input_file_name())
+    df = spark.read.text(paths, wholetext=True).withColumn("file_name", F.col("_metadata.file_path"))
     exploded = df.select(
         "file_name",
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
