@@ -20,6 +20,10 @@ from tessera.operators.state import CommitLog
 
 # A frontier with at most this many rows is broadcast to the edge join.
 BROADCAST_FRONTIER_ROWS = 2_000_000
+# A large assigned-vertex set is kept as cached parts hash-partitioned by id, so
+# the per-round anti-join does not shuffle it; after this many parts it is
+# rebuilt from the round folders to keep the plan small.
+REBUILD_VISITED_EVERY = 10
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -63,7 +67,12 @@ def bfs(
     vertices it assigned to ``state_dir``; the state after round ``r`` is the
     union of rounds 0..r, and a run resumes after the last committed round
     (see :class:`~tessera.operators.state.CommitLog`).
-    ``stop_after`` interrupts the run after that round."""
+    ``stop_after`` interrupts the run after that round.
+
+    The anti-join that drops already-assigned targets broadcasts the assigned
+    set while a running count shows it is small; beyond that the set is kept
+    as cached parts hash-partitioned by id, in the same layout as the
+    per-target aggregation of the offers, so only new candidates shuffle."""
     spark = edges.sparkSession
     log = CommitLog(spark, state_dir, "round")
     pick = F.max if tie == "max" else F.min
@@ -74,8 +83,15 @@ def bfs(
         runs[0], size = _write_counted(log, 0, start)
         log.commit(0, runs[0])
     e = simple_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_id(df: DataFrame) -> DataFrame:
+        return df.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+    r = max(runs)
+    assigned = log.read_runs(runs, r).count()
+    parts: list[DataFrame] | None = None
     try:
-        r = max(runs)
         while (rounds is None or r < rounds) and (stop_after is None or r < stop_after):
             frontier = spark.read.parquet(log.attempt_path(r, runs[r]))
             if size is None:
@@ -84,14 +100,30 @@ def bfs(
                 break
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), "label"), size)
             offers = e.join(f, "src").groupBy(F.col("dst").alias("id")).agg(pick("label").alias("label"))
-            visited = log.read_runs(runs, r).select("id")
+            if assigned <= BROADCAST_FRONTIER_ROWS:
+                visited = F.broadcast(log.read_runs(runs, r).select("id"))
+            else:
+                if parts is None:
+                    parts = [by_id(log.read_runs(runs, r))]
+                visited = parts[0]
+                for p in parts[1:]:
+                    visited = visited.unionByName(p)
             new = offers.join(visited, "id", "left_anti").select("id", "label", F.lit(r + 1).alias("depth"))
             runs[r + 1], size = _write_counted(log, r + 1, new)
             log.commit(r + 1, runs[r + 1])
             r += 1
+            assigned += size
+            if parts is not None and len(parts) >= REBUILD_VISITED_EVERY:
+                for p in parts:
+                    p.unpersist()
+                parts = [by_id(log.read_runs(runs, r))]
+            elif parts is not None:
+                parts.append(by_id(spark.read.parquet(log.attempt_path(r, runs[r]))))
         return log.read_runs(runs, r).select("id", "label", "depth")
     finally:
         e.unpersist()
+        for p in parts or []:
+            p.unpersist()
 
 
 def _write_counted(log: CommitLog, k: int, df: DataFrame) -> tuple[str, int]:

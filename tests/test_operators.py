@@ -222,6 +222,17 @@ def test_bfs_unbounded_and_restart_match_brute_force(spark):
     assert resumed == _bfs(edges, seeds, 6)
 
 
+def test_bfs_large_assigned_set_path_matches_brute_force(spark, monkeypatch):
+    # Thresholds of zero force the partitioned assigned-set anti-join and its
+    # periodic rebuild, which real data only reaches at millions of vertices.
+    monkeypatch.setattr(T, "BROADCAST_FRONTIER_ROWS", 0)
+    monkeypatch.setattr(T, "REBUILD_VISITED_EVERY", 2)
+    edges = _random_graph(80, 110, 11) + [(3, 3), (4, 9), (4, 9)]
+    seeds = [0, 1, 2]
+    got = T.bfs(src_dst(spark, edges), ids(spark, seeds), work_dir(spark, "t"), None)
+    assert {r.id: (r.label, r.depth) for r in got.collect()} == _bfs(edges, seeds)
+
+
 def test_seeded_program_equals_frontier_loop(spark):
     edges = _random_graph(50, 80, 8)
     e = src_dst(spark, edges)
