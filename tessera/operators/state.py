@@ -3,8 +3,10 @@ rewritten.
 
 Every write goes to a new attempt folder ``<root>/data/<key>=<k>/run=<id>``;
 once it is complete, a row ``(<key>, run)`` is appended to the commit log in
-``<root>/commits``.  Readers see only committed attempts, the latest one for
-each key.  A write interrupted before its commit leaves an attempt that nothing
+``<root>/commits``.  Readers see only committed attempts, one per key: a key
+is committed once, except when a replayed micro-batch commits the same rows
+again, and then the greatest run id is read, so every reader picks the same
+attempt.  A write interrupted before its commit leaves an attempt that nothing
 reads, a committed key is never applied twice, and a restart continues after
 the last committed key.  Nothing is deleted or overwritten, so a state folder
 can be shared safely between a stopped run and its restart.  Reading committed
@@ -83,7 +85,8 @@ class CommitLog:
         return join_path(self.root, kind, f"{self.key}={int(k)}", f"run={run}")
 
     def committed_runs(self) -> DataFrame:
-        """(key, run) of the latest committed attempt of every key."""
+        """(key, run) of the committed attempt of every key (the greatest run
+        id where a replay committed a key twice)."""
         commits = self._commits()
         if commits is None:
             return self.spark.createDataFrame([], f"{self.key} long, run string")
