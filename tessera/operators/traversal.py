@@ -89,7 +89,7 @@ def bfs(
         return df.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
 
     r = max(runs)
-    assigned = log.read_runs(runs, r).count()
+    assigned = size if size is not None else log.read_runs(runs, r).count()
     parts: list[DataFrame] | None = None
     try:
         while (rounds is None or r < rounds) and (stop_after is None or r < stop_after):
