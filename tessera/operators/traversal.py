@@ -24,6 +24,9 @@ BROADCAST_FRONTIER_ROWS = 2_000_000
 # the per-round anti-join does not shuffle it; after this many parts it is
 # rebuilt from the round folders to keep the plan small.
 REBUILD_VISITED_EVERY = 10
+# Weighted distances of at most this many reached vertices are kept as one
+# table rewritten each round; larger ones as id-partitioned parts.
+SMALL_STATE_ROWS = 2_000_000
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -182,8 +185,19 @@ def weighted_distances(
     """(id, distance): least total weight from ``source`` over directed paths
     (with at most ``max_edges`` edges when given), by frontier Bellman-Ford.
     Round k relaxes only the vertices that improved in round k-1, using their
-    round k-1 distances, so a bounded run is exact for paths of <= k edges."""
+    round k-1 distances, so a bounded run is exact for paths of <= k edges.
+
+    While a running count keeps the reached vertices under
+    ``SMALL_STATE_ROWS``, each round merges its improvements into one
+    checkpointed distance table.  Beyond that a round writes only its
+    improved vertices: the distances are the per-id minimum over the rounds'
+    improvements, kept as cached parts hash-partitioned by id in the layout of
+    the per-target minimum of the offers, so comparing offers with current
+    distances shuffles only the offers and the large table is never rewritten.
+    Parts are merged into one every ``REBUILD_VISITED_EVERY`` rounds to keep
+    the plan small."""
     spark = edges.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = (
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & F.col(weight).isNotNull())
         .where(F.col(src) != F.col(dst))
@@ -191,31 +205,58 @@ def weighted_distances(
         .agg(F.min(weight).cast("bigint").alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+
+    def by_id(df: DataFrame) -> DataFrame:
+        return df.repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def current(parts: list[DataFrame]) -> DataFrame:
+        u = parts[0]
+        for p in parts[1:]:
+            u = u.unionByName(p)
+        return u.groupBy("id").agg(F.min("distance").alias("distance"))
+
+    dist = spark.createDataFrame([(int(source), 0)], "id bigint, distance bigint")
+    frontier, parts = dist, None
     try:
-        dist = spark.createDataFrame([(int(source), 0)], "id bigint, distance bigint")
-        frontier, size, k = dist, 1, 0
+        size, reached, k = 1, 1, 0
         while size > 0 and (max_edges is None or k < max_edges):
             f = _maybe_broadcast(frontier.select(F.col("id").alias("src"), F.col("distance").alias("d")), size)
             cand = w.join(f, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("w")).alias("nd"))
             obs = Observation(f"improved_{k}")
-            improved = (
-                cand.join(dist, "id", "left")
+            frontier = (
+                cand.join(dist if parts is None else current(parts), "id", "left")
                 .where(F.col("distance").isNull() | (F.col("nd") < F.col("distance")))
+                .observe(
+                    obs,
+                    F.count(F.lit(1)).alias("rows"),
+                    F.coalesce(F.sum(F.col("distance").isNull().cast("long")), F.lit(0)).alias("new"),
+                )
                 .select("id", F.col("nd").alias("distance"))
-                .observe(obs, F.count(F.lit(1)).alias("rows"))
                 .checkpoint()
             )
-            size = int(obs.get["rows"])
-            if size:
+            size, reached, k = int(obs.get["rows"]), reached + int(obs.get["new"]), k + 1
+            if not size:
+                break
+            if parts is None and reached <= SMALL_STATE_ROWS:
                 dist = (
-                    dist.join(improved.withColumnRenamed("distance", "nd"), "id", "full")
+                    dist.join(frontier.withColumnRenamed("distance", "nd"), "id", "full")
                     .select("id", F.coalesce("nd", "distance").alias("distance"))
                     .checkpoint()
                 )
-            frontier, k = improved, k + 1
-        return dist
+            elif parts is None:
+                parts = [by_id(dist), by_id(frontier)]
+            elif len(parts) >= REBUILD_VISITED_EVERY:
+                merged = by_id(current([*parts, frontier]).checkpoint())
+                for p in parts:
+                    p.unpersist()
+                parts = [merged]
+            else:
+                parts.append(by_id(frontier))
+        return dist if parts is None else current(parts).checkpoint()
     finally:
         w.unpersist()
+        for p in parts or []:
+            p.unpersist()
 
 
 # ------------------------------------------------------- connected components

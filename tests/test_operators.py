@@ -294,6 +294,20 @@ def test_weighted_distances_match_dijkstra(spark):
     assert got5 == _dijkstra(edges, src, 5)
 
 
+def test_weighted_distances_merging_parts_match_dijkstra(spark, monkeypatch):
+    # A tiny state limit switches to the partitioned distance parts mid-run,
+    # and merging after every second round exercises their rebuild; real data
+    # reaches both only at millions of vertices.
+    monkeypatch.setattr(T, "SMALL_STATE_ROWS", 5)
+    monkeypatch.setattr(T, "REBUILD_VISITED_EVERY", 2)
+    random.seed(5)
+    edges = [(random.randrange(60), random.randrange(60), random.randint(1, 50)) for _ in range(200)]
+    e = edges_df(spark, edges + [(7, 7, 1), (8, 9, 3), (8, 9, 2)], weighted=True)
+    src = T.most_active_source(e)
+    want = _dijkstra(edges + [(8, 9, 3), (8, 9, 2)], src)
+    assert {r.id: r.distance for r in T.weighted_distances(e, src).collect()} == want
+
+
 def _components(edges):
     parent = {}
 
