@@ -1,16 +1,16 @@
 """Finds benchmark passages inside documents with a prefix-filtered set join.
 
-Every benchmark item is cut into windows of 13 consecutive words (an item with
-fewer words is one window).  A document contains a window only if it contains
-all of the window's word shingles, so one of them suffices to find every
-candidate: the prefix that such a join needs for full containment is a single
-shingle, and the rarest one in the corpus gives the fewest candidates.  The
-place of that shingle in the window fixes where the window would start in the
-document, which must leave room for its length; the words there are then
-compared one by one.
-
-The windows are joined in blocks of a bounded number of rows, each broadcast,
-so document text is never shuffled however large the benchmark is.
+Every benchmark item is cut into shingles of 13 consecutive words (an item with
+fewer words is one shingle).  A document contains a shingle only if it contains
+all of its words, so a join on one word finds every candidate: with the words
+ordered by how rare they are in the corpus, the prefix that full containment
+needs is the rarest one alone.  Its place in the shingle fixes where the
+shingle would start in the document, which must leave room for its length; the
+words there are then compared one by one.
+
+Words are kept as 64-bit hashes.  The shingles are joined in blocks of a
+bounded number of rows, each broadcast, so the documents are never shuffled
+however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -20,27 +20,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text import ascii_lower, split_words
+from tessera.llm.text import alphanumeric_words
 from tessera.session import checkpoint_root
 
-WINDOW_WORDS = 13
-SHINGLE_WORDS = 3
-#: Words are runs of digits, lower-case letters and non-ASCII characters.
-WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Rows of one broadcast block of windows (about 200 bytes each).
+SHINGLE_WORDS = 13
+#: Rows of one broadcast block of shingles (about 200 bytes each).
 BLOCK_ROWS = 100_000
 
 
-def _words(text: Column) -> Column:
-    return split_words(ascii_lower(text), WORD_GAP)
-
-
-def _shingles(words: str, size: int) -> Column:
-    """A hash for the ``size`` words from each position on.  Explode it with
-    the outer form: the inner one adds a filter on the array's size, which
-    computes all of it a second time."""
-    w = F.col(words)
-    return F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)]))
+def _words(text: str) -> Column:
+    return F.transform(alphanumeric_words(F.col(text)), lambda w: F.xxhash64(w))
 
 
 def _blocks(table: DataFrame, key: str):
@@ -62,59 +51,47 @@ def benchmark_overlap(
     item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words
-    inside an occurrence of any window), ``items`` (sorted ids, as strings, of
-    the items with windows that occur).
+    inside an occurrence of any shingle), ``items`` (sorted ids, as strings, of
+    the items with shingles that occur).
 
-    NULL and empty texts have no words and no hits; an item without words has
-    no windows; an item without an id still marks words but is not listed.
+    NULL and empty texts have no words and no hits; an item without words never
+    occurs; an item without an id still marks words but is not listed.
     Other columns of the inputs are ignored, repeated rows give equal rows, and
     an empty benchmark gives no hits."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    corpus = docs.select(
-        F.col(doc_id).alias("d"), F.xxhash64(F.col(text)).alias("v"), _words(F.col(text)).alias("w")
-    )
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), _words(F.col(item_text)).alias("iw"))
-    last = F.greatest(F.size("iw") - WINDOW_WORDS, F.lit(0))
-    windows = (
+    checkpoint_root(docs.sparkSession)
+    # Explode these with the outer form: the inner one adds a filter on the
+    # array's size, which would compute the words a second time.
+    corpus = docs.select(F.col(doc_id).alias("d"), F.xxhash64(F.col(text)).alias("v"), _words(text).alias("w")).checkpoint()
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), _words(item_text).alias("iw"))
+    last = F.greatest(F.size("iw") - SHINGLE_WORDS, F.lit(0))
+    shingles = (
         items.where(F.size("iw") > 0)
-        .select("item", "iw", F.explode(F.sequence(F.lit(0), last)).alias("s"))
-        .select("item", F.slice("iw", F.col("s") + 1, WINDOW_WORDS).alias("ww"))
+        .select("item", "iw", F.explode_outer(F.sequence(F.lit(0), last)).alias("s"))
+        .select("item", F.slice("iw", F.col("s") + 1, SHINGLE_WORDS).alias("sw"))
         .distinct()
         .checkpoint()
     )
-    shortest = windows.agg(F.min(F.size("ww"))).first()[0]
-    counted = corpus.select("d", "v", F.size("w").cast("long").alias("n_words"))
-    if shortest is None:
-        none = F.array().cast("array<string>")
-        return counted.select(F.col("d").alias(doc_id), "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
-
-    k = min(SHINGLE_WORDS, shortest)
-    placed = windows.withColumn("g", _shingles("ww", k)).select(
-        "item", "ww", F.posexplode(F.slice("g", 1, F.size("g") - (k - 1))).alias("at", "g")
-    )
-    grams = corpus.select("d", "v", "w", _shingles("w", k).alias("gs"))
-    occurring = grams.select(F.explode_outer("gs").alias("g"))
-    counts = _union([occurring.join(b, "g").groupBy("g").count() for b in _blocks(placed.select("g").distinct(), "g")])
-    rarest = F.min(F.struct("count", "at", "g")).alias("r")
-    # A window with a shingle that no document has cannot occur and is left out.
+    placed = shingles.select("item", "sw", F.posexplode_outer("sw").alias("at", "word"))
+    occurring = corpus.select(F.explode_outer("w").alias("word"))
+    counts = _union([occurring.join(b, "word").groupBy("word").count() for b in _blocks(placed.select("word").distinct(), "word")])
+    # A shingle with a word that no document has cannot occur and is left out.
     prefixes = (
-        placed.join(counts, "g", "left")
-        .groupBy("item", "ww")
-        .agg(rarest, F.count_if(F.col("count").isNull()).alias("missing"))
+        placed.join(counts, "word", "left")
+        .groupBy("item", "sw")
+        .agg(F.min(F.struct("count", "at", "word")).alias("rarest"), F.count_if(F.col("count").isNull()).alias("missing"))
         .where(F.col("missing") == 0)
-        .select("item", F.col("r.at").alias("at"), F.col("r.g").alias("g"), "ww", F.size("ww").alias("len"))
+        .select("item", "sw", F.size("sw").alias("len"), "rarest.at", "rarest.word")
         .checkpoint()
     )
     start = F.col("pos") - F.col("at")
     occurs = (
-        (F.col("gram") == F.col("g"))
+        (F.col("own") == F.col("word"))
         & (start >= 0)
         & (start + F.col("len") <= F.size("w"))
-        & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("len")) == F.col("ww"))
+        & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("len")) == F.col("sw"))
     )
-    each = grams.select("d", "v", "w", F.posexplode_outer("gs").alias("pos", "gram"))
-    hits = _union([each.join(b, occurs).select("d", "v", "item", start.alias("s"), (start + F.col("len")).alias("e")) for b in _blocks(prefixes, "g")])
+    each = corpus.select("d", "v", "w", F.posexplode_outer("w").alias("pos", "own"))
+    hits = _union([each.join(b, occurs).select("d", "v", "item", start.alias("s"), (start + F.col("len")).alias("e")) for b in _blocks(prefixes, "word")])
 
     before = Window.partitionBy("d", "v").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("e") - F.greatest("s", F.coalesce(F.max("e").over(before), F.col("s"))))
@@ -125,6 +102,7 @@ def benchmark_overlap(
         .agg(F.sum("n").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
         .select(F.col("d").alias("hd"), F.col("v").alias("hv"), "n_hit", "items")
     )
+    counted = corpus.select("d", "v", F.size("w").cast("long").alias("n_words"))
     return counted.join(per_doc, F.col("d").eqNullSafe(F.col("hd")) & (F.col("v") == F.col("hv")), "left").select(
         F.col("d").alias(doc_id),
         "n_words",

@@ -5,13 +5,22 @@ neighbour) with counts and digests, by which two runs can be compared."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, line_templates, personal_data, sharding
+from tessera.llm import bpe, decontamination, line_templates, personal_data, quality, sharding, token_files
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    """The content of a public tokenizer file in the folder TOKENIZER_DIR."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
@@ -61,3 +70,29 @@ def byte_balanced_shards(spark: SparkSession, path: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, path: str) -> DataFrame:
     """Documents without the lines that recur across them."""
     return line_templates.drop_recurring_lines(read_table(spark, path, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, path: str) -> DataFrame:
+    """Every document encoded with a byte-level BPE vocabulary and decoded
+    again: the number of ids, and digests of the ids and of the decoded text."""
+    vocabulary = _tokenizer("byte_bpe_50k.json")
+    coded = bpe.decode(bpe.encode(read_table(spark, path, "documents"), vocabulary), vocabulary)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        _sha256(F.col("ids")).alias("ids_sha256"),
+        _sha256(F.col("text")).alias("decoded_sha256"),
+    )
+
+
+def token_file_index(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the token ids of all documents to searchable files and reads each
+    document's place, length and checksum back from them."""
+    folder = work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, path, "documents"), _tokenizer("word_bpe_49k.json"), folder)
+    return token_files.read_token_files(spark, folder)
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's quality scores and whether it is rejected."""
+    return quality.score_quality(read_table(spark, path, "documents"), read_table(spark, path, "labels"))

@@ -1,7 +1,7 @@
 """Removes lines that recur across documents, found through a log-template tree.
 
 Each line is parsed down a tree of fixed depth: first its token count, then its
-leading tokens, where a token with a digit in it is a variable field.  All that
+leading tokens, where a number is a variable field.  All that
 lies below the last level counts as variable too, so lines that differ in
 numbers, dates, ids or in their tails share one template.  A template that
 enough documents use is boilerplate or copied text: its first document keeps
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 #: Levels of leading tokens below the token count.
 DEPTH = 12
 #: Lines of at least LONG_LINE tokens recur when MIN_DOCS documents have them.
@@ -24,22 +26,26 @@ LONG_LINE, MIN_DOCS = 13, 2
 SHORT_LINE, MIN_DOCS_SHORT = 4, 10
 
 
-def _template(line: Column) -> tuple[Column, Column]:
-    """(token count, hash of the path) of a line."""
-    tokens = F.array_remove(F.split(line, r"[\x09-\x0D\x20]+", -1), "")
-    path = F.regexp_replace(F.array_join(F.slice(tokens, 1, DEPTH), " "), r"[^ ]*[0-9][^ ]*", "0")
-    return F.size(tokens), path
+def _tokens(line: Column) -> Column:
+    """The number of fields between single spaces."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _path(line: Column) -> Column:
+    """The leading fields, with any number as 0."""
+    return F.regexp_replace(F.substring_index(line, " ", DEPTH), "[0-9]+", "0")
 
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``d``, ``drop``): for each document that loses lines, their positions
     from 0.  ``d`` is the document's id; rows with an equal id are one document."""
+    checkpoint_root(docs.sparkSession)
     lines = docs.select(F.col(doc_id).alias("d"), F.posexplode_outer(F.split(text, "\n", -1)).alias("pos", "line"))
-    n, path = _template(F.col("line"))
     parsed = (
-        lines.select("d", "pos", n.alias("n"), path.alias("path"))
+        lines.select("d", "pos", "line", _tokens(F.col("line")).alias("n"))
         .where(F.col("n") >= SHORT_LINE)
-        .select("d", "pos", "n", F.xxhash64("n", "path").alias("t"))
+        .select("d", "pos", "n", F.xxhash64("n", _path(F.col("line"))).alias("t"))
+        .checkpoint()
     )
     # One row per template and document first: a common template is spread over all tasks.
     uses = parsed.groupBy("t", "d").agg(F.min("n").alias("n"))

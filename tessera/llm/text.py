@@ -8,11 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-cases A-Z only; other letters stay as they are.  NULL is empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def split_words(text: Column, gap: str) -> Column:
-    """The non-empty pieces between matches of ``gap``, in order."""
-    return F.array_remove(F.split(text, gap, -1), "")
+def alphanumeric_words(text: Column) -> Column:
+    """Runs of digits, letters and non-ASCII characters, A-Z in lower case.
+    NULL has none.  One character map and a split at a single character are
+    several times faster than a split by a regular expression."""
+    gaps = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+    mapped = F.translate(F.coalesce(text, F.lit("")), gaps + string.ascii_uppercase, " " * len(gaps) + string.ascii_lowercase)
+    return F.array_remove(F.split(mapped, " ", -1), "")
