@@ -16,6 +16,8 @@ the corpus).  Each task keeps a word table of bounded size.
 from __future__ import annotations
 
 import json
+import sys
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -84,7 +86,7 @@ class Vocabulary:
 
     def encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each word, in sorted order, with its token ids."""
-        ids, can_follow, longest = self.ids, self.can_follow, self.longest
+        ids, known, longest = self.ids, self._neighbours, self.longest
         last: list[tuple[int, int]] = [(-1, 0)]  # for each prefix length: last token, where it starts
         before = b""
         for word in sorted(words):
@@ -95,11 +97,14 @@ class Vocabulary:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for start in range(end - 1, max(-1, end - longest - 1), -1):
                     token = ids.get(word[start:end])
-                    if token is not None and (start == 0 or can_follow(last[start][0], token)):
-                        last.append((token, start))
-                        break
+                    if token is not None:
+                        pair = (last[start][0], token)
+                        fits = known.get(pair)
+                        if start == 0 or (self.can_follow(*pair) if fits is None else fits):
+                            last.append((token, start))
+                            break
             out, end = [], len(word)
             while end:
                 token, end = last[end]
@@ -109,7 +114,10 @@ class Vocabulary:
 
 
 def _pack(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 def _batches(column: pa.Array) -> Iterator[list[str]]:

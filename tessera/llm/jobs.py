@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, line_templates, personal_data, quality, sharding, token_files
+from tessera.llm import bpe, decontamination, language_model, line_templates, neighbours, personal_data, quality, sharding, token_files
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -96,3 +96,16 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Every document's quality scores and whether it is rejected."""
     return quality.score_quality(read_table(spark, path, "documents"), read_table(spark, path, "labels"))
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's log-probability under a model learned from six sevenths
+    of them; the others show how well it does on new text."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, path, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one."""
+    return neighbours.nearest(read_table(spark, path, "embeddings"), F.col("vec_id") % 20 == 0, 20)

@@ -13,6 +13,7 @@ complete files on any store and repeats a lost task safely.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -37,12 +38,14 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes = []
+        if ids.max(initial=0) < 1 << 16:
+            ids = ids.astype(np.uint16)
         for shift in reversed(range(int(ids.max(initial=0)).bit_length())):
-            bits = (ids >> shift) & 1
-            packed = np.packbits(np.pad(bits.astype(np.uint8), (0, -len(bits) % BLOCK)))
+            bits = ids & (1 << shift) != 0
+            packed = np.packbits(np.pad(bits, (0, -len(bits) % BLOCK)))
             ones = np.bitwise_count(packed).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.uint32)
             planes.append((packed, np.concatenate([[0], np.cumsum(ones)]).astype("<u4")))
-            ids = np.concatenate([ids[bits == 0], ids[bits == 1]])
+            ids = np.concatenate([ids[~bits], ids[bits]])
         return cls(len(ids), planes)
 
     def dump(self) -> bytes:
@@ -120,14 +123,14 @@ class WaveletMatrix:
         return i
 
     def ids(self) -> np.ndarray:
-        """All tokens in order."""
-        out, at = np.zeros(self.n, np.uint32), np.arange(self.n)
-        for level, (packed, _) in enumerate(self.planes):
-            bits = np.unpackbits(packed, count=self.n)
-            before = np.cumsum(bits, dtype=np.int64) - bits
-            own = bits[at]
-            at = np.where(own, self._zeros(level) + before[at], at - before[at])
-            out = out * 2 + own
+        """All tokens in order, put together from the last plane up."""
+        out = np.zeros(self.n, np.uint32)
+        for level in reversed(range(len(self.planes))):
+            ones = np.unpackbits(self.planes[level][0], count=self.n).view(bool)
+            zeros, above = self._zeros(level), np.empty_like(out)
+            above[~ones] = out[:zeros]
+            above[ones] = out[zeros:] + (1 << (len(self.planes) - 1 - level))
+            out = above
         return out
 
 
@@ -162,8 +165,8 @@ def write_token_files(
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 new = list(set(pieces).difference(known))
-                for piece, encoded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[piece] = np.array(encoded.ids, "<u4").tobytes()
+                for piece, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                    known[piece] = array("I", encoded.ids).tobytes()
                 packed.append(b"".join([known[p] for p in pieces]) + end)
             task = np.searchsorted(cuts, batch.column(0).to_numpy(), side="right")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(task, pa.int32())], ["d", "ids", "task"])
