@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language_model, line_templates, neighbours, personal_data, quality, sharding, token_files
+from tessera.llm import bpe, decontamination, language_model, line_templates, neighbours, personal_data, quality, sharding, similarity, token_files
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth one."""
     return neighbours.nearest(read_table(spark, path, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicate_components(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's shingle count and near-duplicate component."""
+    return similarity.near_duplicates(read_table(spark, path, "documents"))
