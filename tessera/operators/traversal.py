@@ -266,13 +266,16 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Checkpointed before the join, so that adaptive execution can split a vertex
+    # with very many edges over several tasks; it does not split a join whose
+    # other side is still an aggregate on the same key.
+    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     o = e.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(F.col("u") != F.col("v"))
-    m = o.groupBy("u").agg(F.min("v").alias("m"))
+    m = o.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     j = o.join(m, "u")
     leaves = j.where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -285,11 +288,11 @@ def _is_star_forest(e: DataFrame) -> bool:
     Neither contraction changes such an edge set, so the loop can stop."""
     leaves = e.groupBy("a").agg(F.count(F.lit(1)).alias("k"))
     branching = leaves.where(F.col("k") > 1).select("a")
-    chained = e.select(F.col("b").alias("a")).join(leaves.select("a"), "a", "left_semi")
+    chained = e.select(F.col("b").alias("a")).distinct().join(leaves.select("a"), "a", "left_semi")
     return branching.unionByName(chained).isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str = "node", dst: str = "link", max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "node", dst: str = "link") -> DataFrame:
     """(id, component) over undirected edges; component = the largest id in it.
 
     Alternating large-star and small-star contraction (Kiveris et al., 2014)
@@ -306,9 +309,7 @@ def connected_components(edges: DataFrame, src: str = "node", dst: str = "link",
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_iter):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
     rep = (
         e.select(F.col("a").alias("u"), F.col("b").alias("v"))
