@@ -6,12 +6,12 @@ The rest meet in three steps, none of which loses a link:
 
 1. If shingles are put in one order for all documents, two sets that link must
    share one among the first fifth of each.  The order puts rare shingles
-   first, so few unrelated documents meet.  Those that share such a shingle,
-   directly or through others, form a neighbourhood.
-2. In a neighbourhood, sets can only link if their sizes are close, so it is cut
-   into bands of size; a band with very much text is cut further, into blocks
-   that are compared two at a time.
-3. In each piece a tree is built whose nodes hold the OR of their documents'
+   first, so few unrelated documents meet.  Sizes of sets that link are close
+   too, so only sets in the same or in neighbouring bands of size meet.  Those
+   that do, directly or through others, form a neighbourhood.
+2. A neighbourhood with very much text is cut into blocks that are compared two
+   at a time.
+3. In each neighbourhood or pair of blocks a tree is built whose nodes hold the OR of their documents'
    shingle bitmaps and the range of their sizes.  It is walked against itself:
    a pair of nodes is dropped when the largest overlap that their bitmaps and
    sizes allow is too small, or when all their documents are already connected.
@@ -39,10 +39,12 @@ SHINGLE_WORDS = 5
 #: Links need PART[0] / PART[1] of the union in common.
 PART = (4, 5)
 #: Cells of the table that tells how common a shingle is.
-RARITY_BITS = 18
+RARITY_BITS = 20
 #: Shingles in one piece of a neighbourhood.
 PIECE_SHINGLES = 4_000_000
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 8192
+#: More than there are bands of size.
+BANDS = 256
 FANOUT = 16
 
 
@@ -75,47 +77,52 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """For each document (``d``, ``n``, ``key``, ``v``), and from each task parts of
+    """For each document (``d``, ``n``, ``key``, ``v``,
+    ``band``), and from each task parts of
     the table of how common shingles are (``part``, ``counts``)."""
-    parts, names = 64, ["d", "n", "key", "v", "part", "counts"]
+    parts, names = 64, ["d", "n", "key", "v", "band", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = _WordHashes(), np.zeros(1 << RARITY_BITS, np.int64)
+        hashes, counts = _WordHashes(), np.zeros(1 << RARITY_BITS, np.int32)
         for batch in batches:
             n, keys = [], []
             for text in batch.column(1):
                 s = _shingles(text.as_py(), hashes)
-                counts += np.bincount(_cell(s), minlength=len(counts)) if len(s) > 5000 else 0
-                if len(s) <= 5000:
-                    np.add.at(counts, _cell(s), 1)
+                np.add.at(counts, _cell(s), 1)
                 n.append(len(s))
                 keys.append(blake2b(s.tobytes(), digest_size=16).digest())
             none = lambda t: pa.nulls(len(n), t)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(map(_vertex, keys), pa.int64()), none(pa.int32()), none(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(map(_vertex, keys), pa.int64()), pa.array(map(_band, n), pa.int32()), none(pa.int32()), none(pa.binary())], names)
         none = lambda t: pa.nulls(parts, t)
-        rows = [c.astype("<i8").tobytes() for c in np.split(counts, parts)]
-        yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int64()), none(pa.binary()), none(pa.int64()), pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], names)
+        rows = [c.astype("<i4").tobytes() for c in np.split(counts, parts)]
+        yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int64()), none(pa.binary()), none(pa.int64()), none(pa.int32()), pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], names)
 
-    return docs.mapInArrow(run, "d long, n long, key binary, v long, part int, counts binary")
+    return docs.mapInArrow(run, "d long, n long, key binary, v long, band int, part int, counts binary")
 
 
 def _rarity(described: DataFrame) -> np.ndarray:
     """The whole table: its size does not depend on the corpus."""
 
     def add(key, part):
-        return part.iloc[:1].assign(counts=sum(np.frombuffer(c, "<i8") for c in part["counts"]).tobytes())
+        return part.iloc[:1].assign(counts=sum(np.frombuffer(c, "<i4").astype("<i8") for c in part["counts"]).tobytes())
 
     rows = described.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(add, "part int, counts binary").collect()
     return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows)])
 
 
 def _vertex(key: bytes) -> int:
-    return int.from_bytes(key[:8], "little") >> 2
+    return int.from_bytes(key[:7], "little") >> 3
+
+
+def _band(n: int) -> int:
+    """Sizes of sets that link are in the same band or in neighbouring ones."""
+    return int(np.log(n) / np.log(PART[1] / PART[0]) + 1e-9) if n else 0
 
 
 def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(``shingle``, ``v``): of each set, named by ``v``, the shingles of which
-    any other set that links to it must share one."""
+    """(``shingle``, ``v``): of each set, the shingles of which any other set
+    that links to it must share one; once for each of the two pairs of bands
+    that it belongs to.  ``v`` names the set and the lower band of the pair."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +134,12 @@ def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 if not len(s):
                     continue
                 need = -(-len(s) * PART[0] // PART[1])
-                shingles.append(s[np.lexsort((s, common[_cell(s)]))[: len(s) - need + 1]])
-                sets.append(_vertex(blake2b(s.tobytes(), digest_size=16).digest()))
-                n.append(len(shingles[-1]))
+                rare = s[np.lexsort((s, common[_cell(s)]))[: len(s) - need + 1]]
+                v, band = _vertex(blake2b(s.tobytes(), digest_size=16).digest()), _band(len(s))
+                for low in (band, band - 1):
+                    shingles.append(rare ^ np.uint64((low + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+                    sets.append(v * BANDS + low + 1)
+                    n.append(len(rare))
             v = np.repeat(np.array(sets, np.int64), n)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(v)], ["shingle", "v"])
 
@@ -137,10 +147,12 @@ def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    out = np.zeros((len(sets), SIGNATURE_BITS), bool)
+    out = np.zeros((len(sets), SIGNATURE_BITS // 64), np.uint64)
     for row, s in zip(out, sets):
-        row[(s % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-    return np.packbits(out, axis=1)
+        bits = np.zeros(SIGNATURE_BITS, bool)
+        bits[(s % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
+        row[:] = np.packbits(bits).view(np.uint64)
+    return out
 
 
 class SignatureTree:
@@ -167,10 +179,10 @@ class SignatureTree:
 
     def links(self, blocks: np.ndarray, bands: np.ndarray) -> list[tuple[int, int]]:
         """Pairs of linked sets that connect all that is linked.  With two
-        blocks, only sets of different blocks are compared; of two bands, sets
-        that are both in the upper one are left to the piece of that band."""
+        blocks, only sets of different blocks are compared; sets that are both
+        in the upper band (1, not 0) are left to that band's neighbourhoods."""
         root, out = list(range(len(self.sets))), []
-        across, lowest = blocks.min() != blocks.max(), bands.min()
+        across = blocks.min() != blocks.max()
 
         def find(i: int) -> int:
             while root[i] != i:
@@ -178,7 +190,7 @@ class SignatureTree:
             return i
 
         def compare(i: int, j: int) -> None:
-            if (across and blocks[i] == blocks[j]) or (bands[i] > lowest and bands[j] > lowest):
+            if (across and blocks[i] == blocks[j]) or (bands[i] and bands[j]):
                 return
             a, b = find(i), find(j)
             if a != b:
@@ -207,7 +219,7 @@ class SignatureTree:
 
 def _links_in_pieces(rows: DataFrame) -> DataFrame:
     """(``a``, ``b``): links between the documents of each piece.  ``rows`` has
-    ``piece``, ``block``, ``band``, ``d`` and ``t``, sorted by piece in each task."""
+    ``piece``, ``block``, ``band`` (0 or 1), ``d`` and ``t``, sorted by piece in each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, piece, members = _WordHashes(), None, []
@@ -251,9 +263,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     source = docs.select(F.col(doc_id).cast("long").alias("d"), F.col(text).alias("t"))
     described = _describe(source).checkpoint()
     rarity = _rarity(described)
-    each = described.where("part is null").select("d", "n", "key", "v")
+    each = described.where("part is null").select("d", "n", "key", "v", "band")
     # Checkpointed so that the joins below can split a set with very many copies.
-    first = each.where("n > 0 and d is not null").groupBy("key", "v", "n").agg(F.min("d").alias("d")).checkpoint()
+    first = each.where("n > 0 and d is not null").groupBy("key", "v", "n", "band").agg(F.min("d").alias("d")).checkpoint()
 
     prefixes = _first_shingles(source.where("d is not null"), rarity).distinct().persist(StorageLevel.DISK_ONLY)
     shared = prefixes.groupBy("shingle").agg(F.min("v").alias("a"), F.max("v").alias("last")).where("a < last").select("shingle", "a").checkpoint()
@@ -261,20 +273,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     prefixes.unpersist()
     neighbourhood = connected_components(met, "a", "b")
 
-    member = first.join(neighbourhood, F.col("v") == F.col("id"))
-    # Sizes of sets that link differ by at most the factor PART: the same band or the next.
-    band = F.floor(F.log(F.col("n")) / float(np.log(PART[1] / PART[0])) + 1e-9).cast("int")
-    banded = member.select("component", "d", "n", band.alias("band"))
-    pieces = banded.select("component", "d", "n", "band", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("low"))
-    own = F.count_if(F.col("band") == F.col("low"))
-    sizes = pieces.groupBy("component", "low").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("blocks"), own.alias("own"), F.count(F.lit(1)).alias("all"))
-    sizes = sizes.where("own > 0 and all > 1").select("component", "low", "blocks").checkpoint()
+    low = F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("low")
+    pieces = (
+        first.select("d", "n", "v", "band", low)
+        .join(neighbourhood, F.col("v") * BANDS + F.col("low") + 1 == F.col("id"))
+        .select("component", "d", "n", "band", "low")
+    )
+    sizes = (
+        pieces.groupBy("component")
+        .agg(F.ceil(F.sum("n") / PIECE_SHINGLES).cast("int").alias("blocks"), F.count_if(F.col("band") == F.col("low")).alias("own"))
+        .where("own > 0")
+        .select("component", "blocks")
+        .checkpoint()
+    )
     block = F.pmod(F.xxhash64("d"), F.col("blocks")).cast("int")
     dealt = (
-        pieces.join(sizes, ["component", "low"])
+        pieces.join(sizes, "component")
         .withColumn("block", block)
         .select("component", "low", "band", "d", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select(F.xxhash64("component", "low", F.least("block", "other"), F.greatest("block", "other")).alias("piece"), "block", "band", "d")
+        .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("piece"), "block", (F.col("band") - F.col("low")).alias("band"), "d")
     )
     placed = dealt.join(source, "d").repartition("piece").sortWithinPartitions("piece")
     links = _links_in_pieces(placed).checkpoint()
