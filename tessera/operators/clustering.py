@@ -129,7 +129,8 @@ def kmeans(
     log = CommitLog(spark, state_dir, "round") if state_dir else None
     start, sizes = 0, {}
     if log is not None:
-        last = log.last_committed()
+        # The folder may hold more rounds than this run asks for.
+        last = max((r for r in log.runs() if r <= rounds), default=None)
         if last is not None:
             rows = spark.read.parquet(log.path_of(last)).collect()
             cents, sizes = _rows_to_centroids(rows, coords)

@@ -79,7 +79,8 @@ def bfs(
     spark = edges.sparkSession
     log = CommitLog(spark, state_dir, "round")
     pick = F.max if tie == "max" else F.min
-    runs = log.runs()
+    # A folder may hold more rounds than this run asks for.
+    runs = {r: run for r, run in log.runs().items() if rounds is None or r <= rounds}
     size = None
     if not runs:
         start = seeds.select("id", F.col("id").alias("label"), F.lit(0).alias("depth")).distinct()

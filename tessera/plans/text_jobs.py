@@ -188,11 +188,13 @@ def adjacency_upsert(
     merged = A.upsert(spark.table(table), updates)
     v1 = join_path(table_dir, "version-1")
     merged.write.parquet(v1)
-    _point_table(spark, table, v1)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) SET LOCATION '{v1}'", args={"t": table})
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
 def _point_table(spark: SparkSession, table: str, location: str) -> None:
+    """Declare ``table`` over ``location``."""
     drop_external_table(spark, table)
     spark.sql(f"CREATE TABLE IDENTIFIER(:t) USING parquet LOCATION '{location}'", args={"t": table})
 
