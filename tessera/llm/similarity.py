@@ -43,7 +43,9 @@ RARITY_BITS = 20
 #: Shingles in one piece of a neighbourhood.
 PIECE_SHINGLES = 4_000_000
 SIGNATURE_BITS = 8192
-#: More than there are bands of size.
+#: A band spans this many times the factor by which sizes of linked sets differ.
+BAND_STEPS = 3
+#: More than there are bands.
 BANDS = 256
 FANOUT = 16
 
@@ -78,9 +80,9 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(docs: DataFrame) -> DataFrame:
     """For each document (``d``, ``n``, ``key``, ``v``,
-    ``band``), and from each task parts of
+    ``bands``), and from each task parts of
     the table of how common shingles are (``part``, ``counts``)."""
-    parts, names = 64, ["d", "n", "key", "v", "band", "part", "counts"]
+    parts, names = 64, ["d", "n", "key", "v", "bands", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = _WordHashes(), np.zeros(1 << RARITY_BITS, np.int32)
@@ -92,12 +94,12 @@ def _describe(docs: DataFrame) -> DataFrame:
                 n.append(len(s))
                 keys.append(blake2b(s.tobytes(), digest_size=16).digest())
             none = lambda t: pa.nulls(len(n), t)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(map(_vertex, keys), pa.int64()), pa.array(map(_band, n), pa.int32()), none(pa.int32()), none(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(map(_vertex, keys), pa.int64()), pa.array(map(_bands, n), pa.list_(pa.int32())), none(pa.int32()), none(pa.binary())], names)
         none = lambda t: pa.nulls(parts, t)
         rows = [c.astype("<i4").tobytes() for c in np.split(counts, parts)]
-        yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int64()), none(pa.binary()), none(pa.int64()), none(pa.int32()), pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int64()), none(pa.binary()), none(pa.int64()), none(pa.list_(pa.int32())), pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], names)
 
-    return docs.mapInArrow(run, "d long, n long, key binary, v long, band int, part int, counts binary")
+    return docs.mapInArrow(run, "d long, n long, key binary, v long, bands array<int>, part int, counts binary")
 
 
 def _rarity(described: DataFrame) -> np.ndarray:
@@ -114,15 +116,18 @@ def _vertex(key: bytes) -> int:
     return int.from_bytes(key[:7], "little") >> 3
 
 
-def _band(n: int) -> int:
-    """Sizes of sets that link are in the same band or in neighbouring ones."""
-    return int(np.log(n) / np.log(PART[1] / PART[0]) + 1e-9) if n else 0
+def _bands(n: int) -> list[int]:
+    """The bands of size in which a set meets others: its own, and the one
+    below if sets there can be close enough in size to link."""
+    steps = np.log(n) / np.log(PART[1] / PART[0]) + 1e-9 if n else 0
+    own = int(steps / BAND_STEPS)
+    return [own, own - 1] if steps < own * BAND_STEPS + 1 + 1e-6 else [own]
 
 
 def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """(``shingle``, ``v``): of each set, the shingles of which any other set
-    that links to it must share one; once for each of the two pairs of bands
-    that it belongs to.  ``v`` names the set and the lower band of the pair."""
+    that links to it must share one; once for each band in which
+    it meets others.  ``v`` names the set and the band."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +140,8 @@ def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                     continue
                 need = -(-len(s) * PART[0] // PART[1])
                 rare = s[np.lexsort((s, common[_cell(s)]))[: len(s) - need + 1]]
-                v, band = _vertex(blake2b(s.tobytes(), digest_size=16).digest()), _band(len(s))
-                for low in (band, band - 1):
+                v = _vertex(blake2b(s.tobytes(), digest_size=16).digest())
+                for low in _bands(len(s)):
                     shingles.append(rare ^ np.uint64((low + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
                     sets.append(v * BANDS + low + 1)
                     n.append(len(rare))
@@ -263,19 +268,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     source = docs.select(F.col(doc_id).cast("long").alias("d"), F.col(text).alias("t"))
     described = _describe(source).checkpoint()
     rarity = _rarity(described)
-    each = described.where("part is null").select("d", "n", "key", "v", "band")
+    each = described.where("part is null").select("d", "n", "key", "v", "bands")
     # Checkpointed so that the joins below can split a set with very many copies.
-    first = each.where("n > 0 and d is not null").groupBy("key", "v", "n", "band").agg(F.min("d").alias("d")).checkpoint()
+    first = each.where("n > 0 and d is not null").groupBy("key", "v", "n", "bands").agg(F.min("d").alias("d")).checkpoint()
 
-    prefixes = _first_shingles(source.where("d is not null"), rarity).distinct().persist(StorageLevel.DISK_ONLY)
+    prefixes = _first_shingles(source.where("d is not null"), rarity).persist(StorageLevel.DISK_ONLY)
     shared = prefixes.groupBy("shingle").agg(F.min("v").alias("a"), F.max("v").alias("last")).where("a < last").select("shingle", "a").checkpoint()
     met = prefixes.join(shared, "shingle").where("v <> a").select("a", F.col("v").alias("b")).distinct().checkpoint()
     prefixes.unpersist()
     neighbourhood = connected_components(met, "a", "b")
 
-    low = F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("low")
+    low, band = F.explode("bands").alias("low"), F.col("bands")[0].alias("band")
     pieces = (
-        first.select("d", "n", "v", "band", low)
+        first.select("d", "n", "v", band, low)
         .join(neighbourhood, F.col("v") * BANDS + F.col("low") + 1 == F.col("id"))
         .select("component", "d", "n", "band", "low")
     )
