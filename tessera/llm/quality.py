@@ -180,7 +180,8 @@ def score_quality(
         for view in VIEWS:
             width = size[view]
             vector = F.udf(lambda ids, width=width: Vectors.sparse(width, ids, [1.0] * len(ids)), VectorUDT())
-            data = training[view].select("label", vector(view).alias("features"))
+            # Few rows in few partitions: each step of the fit is a job of its own.
+            data = training[view].select("label", vector(view).alias("features")).coalesce(4)
             models[view] = LogisticRegression(regParam=1e-4, maxIter=30, standardization=False).fit(data)
         return models
 
