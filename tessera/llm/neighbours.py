@@ -29,7 +29,7 @@ SAMPLE_ROWS = 20_000
 #: Vectors for each list, up to MOST_LISTS lists.
 LIST_ROWS, MOST_LISTS = 1_000, 4_096
 #: Part of the lists that a query visits, and the least number.
-PROBED, LEAST_PROBED = 0.25, 8
+PROBED, LEAST_PROBED = 0.7, 8
 CELL_ROWS = 4_000
 #: Columns read between two tests, and how sure a test is (higher errs less).
 BLOCK, CAUTION = 16, 2.1
