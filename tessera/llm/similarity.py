@@ -5,8 +5,9 @@ shingles is at least 0.8.  Documents with equal sets are one from the start.
 The rest meet in three steps, none of which loses a link:
 
 1. If shingles are put in one order for all documents, two sets that link must
-   share one among the first fifth of each.  The order puts rare shingles
-   first, so few unrelated documents meet.  Sizes of sets that link are close
+   share one among the first fifth of each.  The order starts with shingles
+   that only one set has, so a set with more than a fifth of these meets
+   nobody; rare ones follow, so few unrelated documents meet.  Sizes of sets that link are close
    too, so only sets in the same or in neighbouring bands of size meet.  Those
    that do, directly or through others, form a neighbourhood.
 2. A neighbourhood with very much text is cut into blocks that are compared two
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -40,6 +42,8 @@ SHINGLE_WORDS = 5
 PART = (4, 5)
 #: Cells of the table that tells how common a shingle is.
 RARITY_BITS = 20
+#: Shingles that a task compares among its own documents, and in a bucket.
+DEALT_SHINGLES, BUCKET_SHINGLES = 1_000_000, 4_000_000
 #: Shingles in one piece of a neighbourhood.
 PIECE_SHINGLES = 4_000_000
 SIGNATURE_BITS = 8192
@@ -124,31 +128,94 @@ def _bands(n: int) -> list[int]:
     return [own, own - 1] if steps < own * BAND_STEPS + 1 + 1e-6 else [own]
 
 
-def _first_shingles(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(``shingle``, ``v``): of each set, the shingles of which any other set
-    that links to it must share one; once for each band in which
-    it meets others.  ``v`` names the set and the band."""
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+def _shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
+    """(``v``, ``shared``): of each set, the shingles that other sets have too.
+
+    Shingles are dealt to buckets by their value.  A task looks for shared ones
+    among its own documents first and passes on at most two owners of each, so
+    the most common shingle makes no bucket large."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, sets, size = _WordHashes(), {}, 0
+
+        def out() -> pa.RecordBatch:
+            v = np.fromiter(sets, np.int64, len(sets))
+            shingles = np.concatenate(list(sets.values()))
+            owner = np.repeat(np.arange(len(v)), [len(s) for s in sets.values()])
+            order = np.argsort(shingles, kind="stable")
+            _, begin, count = np.unique(shingles[order], return_index=True, return_counts=True)
+            nth, owners = np.empty_like(owner), np.empty_like(owner)
+            nth[order] = np.arange(len(order)) - np.repeat(begin, count)
+            owners[order] = np.repeat(count, count)
+            bucket = (shingles % np.uint64(buckets)).astype(np.int64)
+            rows = []
+
+            def add(bucket: int, known: bool, chosen: np.ndarray) -> None:
+                if len(chosen):
+                    who, n = np.unique(owner[chosen], return_counts=True)
+                    rows.append((bucket, known, v[who].tobytes(), n.astype(np.int32).tobytes(), shingles[chosen].tobytes()))
+
+            add(int(v[0] % buckets), True, np.flatnonzero(owners > 1))
+            few = np.flatnonzero(nth < 2)
+            few = few[np.argsort(bucket[few], kind="stable")]
+            for i, chosen in enumerate(np.split(few, np.searchsorted(bucket[few], np.arange(1, buckets)))):
+                add(i, False, chosen)
+            types = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "known", "sets", "lengths", "shingles"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, common = _WordHashes(), shared.value
         for batch in batches:
-            shingles, sets, n = [np.zeros(0, np.uint64)], [], []
             for text in batch.column(0):
                 s = _shingles(text.as_py(), hashes)
-                if not len(s):
-                    continue
-                need = -(-len(s) * PART[0] // PART[1])
-                rare = s[np.lexsort((s, common[_cell(s)]))[: len(s) - need + 1]]
-                v = _vertex(blake2b(s.tobytes(), digest_size=16).digest())
-                for low in _bands(len(s)):
+                if len(s):
+                    v = _vertex(blake2b(s.tobytes(), digest_size=16).digest())
+                    size += 0 if v in sets else len(s)
+                    sets[v] = s
+                if size > DEALT_SHINGLES:
+                    yield out()
+                    sets, size = {}, 0
+        if sets:
+            yield out()
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        v = np.repeat(np.frombuffer(b"".join(rows["sets"]), np.int64), np.frombuffer(b"".join(rows["lengths"]), np.int32))
+        shingles = np.frombuffer(b"".join(rows["shingles"]), np.int64)
+        known = np.repeat(rows["known"].to_numpy(bool), rows["shingles"].map(len) // 8)
+        order = np.flatnonzero(~known)
+        order = order[np.argsort(shingles[order])]
+        s, owner = shingles[order], v[order]
+        begin = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])[: len(s)])
+        several = np.minimum.reduceat(owner, begin) < np.maximum.reduceat(owner, begin) if len(s) else np.zeros(0, bool)
+        found = order[np.repeat(several, np.diff(np.append(begin, len(s))))]
+        chosen = np.concatenate([np.flatnonzero(known), found])
+        return pd.DataFrame({"v": v[chosen], "shingle": shingles[chosen]})
+
+    dealt = docs.select("t").mapInArrow(deal, "bucket int, known boolean, sets binary, lengths binary, shingles binary")
+    return dealt.groupBy("bucket").applyInPandas(find, "v long, shingle long").groupBy("v").agg(F.collect_set("shingle").alias("shared"))
+
+
+def _first_shingles(sets: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(``shingle``, ``v``): of each set, the shingles of which any other set
+    that links to it must share one; once for each band in which it meets
+    others.  ``v`` names the set and the band.  ``sets`` has ``v``, ``n`` and
+    ``shared``; shingles of no other set come first in the order and are left out."""
+    common = sets.sparkSession.sparkContext.broadcast(rarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, of, n = [np.zeros(0, np.uint64)], [], []
+            for v, size, shared in zip(*batch.columns):
+                s, size = shared.values.to_numpy().view(np.uint64), size.as_py()
+                need = -(-size * PART[0] // PART[1])
+                rare = s[np.lexsort((s, common.value[_cell(s)]))[: len(s) - need + 1]]
+                for low in _bands(size):
                     shingles.append(rare ^ np.uint64((low + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-                    sets.append(v * BANDS + low + 1)
+                    of.append(v.as_py() * BANDS + low + 1)
                     n.append(len(rare))
-            v = np.repeat(np.array(sets, np.int64), n)
+            v = np.repeat(np.array(of, np.int64), n)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(v)], ["shingle", "v"])
 
-    return docs.select("t").mapInArrow(run, "shingle long, v long")
+    enough = F.size("shared") * PART[1] >= F.col("n") * PART[0]
+    return sets.where(enough).select("v", "n", "shared").mapInArrow(run, "shingle long, v long")
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -272,7 +339,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Checkpointed so that the joins below can split a set with very many copies.
     first = each.where("n > 0 and d is not null").groupBy("key", "v", "n", "bands").agg(F.min("d").alias("d")).checkpoint()
 
-    prefixes = _first_shingles(source.where("d is not null"), rarity).persist(StorageLevel.DISK_ONLY)
+    total = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_SHINGLES))
+    shared_shingles = _shared_shingles(source.where("d is not null"), buckets)
+    prefixes = _first_shingles(first.join(shared_shingles, "v"), rarity).persist(StorageLevel.DISK_ONLY)
     shared = prefixes.groupBy("shingle").agg(F.min("v").alias("a"), F.max("v").alias("last")).where("a < last").select("shingle", "a").checkpoint()
     met = prefixes.join(shared, "shingle").where("v <> a").select("a", F.col("v").alias("b")).distinct().checkpoint()
     prefixes.unpersist()
