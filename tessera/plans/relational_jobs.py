@@ -15,15 +15,15 @@ from tessera.functions.formatting import joined
 from tessera.operators import aggregates as AG
 from tessera.operators import relational as R
 from tessera.session import work_dir
-from tessera.sources.catalog import load_overwrite, recreate_text_table
+from tessera.sources.catalog import load_overwrite, read_text_table, recreate_text_table
 from tessera.sources.sinks import materialize, write_lines
 from tessera.sources.tables import read_table
 
-# The employee/department join in SQL over two catalog tables named by parameter.
+# The employee/department join in SQL over two catalog tables given as parameters.
 EMPLOYEE_DEPARTMENT_SQL = """
 SELECT e.ename, d.dname
-FROM IDENTIFIER(:employee_table) e
-JOIN IDENTIFIER(:department_table) d ON e.dno = d.dno
+FROM {employees} e
+JOIN {departments} d ON e.dno = d.dno
 """
 
 
@@ -73,7 +73,9 @@ def employee_department_sql(
     load_overwrite(spark, employee_table, _emp(spark, sf_dir))
     load_overwrite(spark, department_table, _dep(spark, sf_dir))
     return spark.sql(
-        EMPLOYEE_DEPARTMENT_SQL, args={"employee_table": employee_table, "department_table": department_table}
+        EMPLOYEE_DEPARTMENT_SQL,
+        employees=read_text_table(spark, employee_table),
+        departments=read_text_table(spark, department_table),
     )
 
 

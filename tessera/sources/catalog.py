@@ -3,7 +3,9 @@
 Tables are declared with explicit column types and no schema inference.  The
 text options keep values exactly as stored: no trimming of leading or trailing
 spaces, quoting so that commas and quotes inside values survive, and a backslash-N marker
-for NULL so that an empty string stays an empty string.  Each
+for NULL so that an empty string stays an empty string.  Backslashes and line breaks in
+strings are escaped by the loads and restored by ``read_text_table``, so every row is one
+line and large files can be split.  Each
 declaration gets a fresh location under the caller's folder, so dropping and
 recreating a table never sees rows of an earlier run.
 """
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.state import CommitLog, new_run
@@ -23,6 +25,27 @@ TEXT_OPTIONS = (
     "ignoreTrailingWhiteSpace 'false', quote '\"', escape '\"', nullValue '\\\\N', mode 'FAILFAST'"
 )
 
+#: What stands for a backslash and for line breaks in text files, in the order of writing.
+ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replaced(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``rows`` with all pairs replaced, one after the other, in string columns."""
+
+    def column(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        if kind == "string":
+            for old, new in pairs:
+                value = F.replace(value, F.lit(old), F.lit(new))
+        return value.alias(name)
+
+    return rows.select(*[column(name, kind) for name, kind in rows.dtypes])
+
+
+def read_text_table(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of text table ``name`` with the strings that were loaded."""
+    return _replaced(spark.table(name), [(new, old) for old, new in reversed(ESCAPES)])
+
 
 def recreate_text_table(spark: SparkSession, name: str, schema: str, folder: str) -> str:
     """Drop ``name`` if it exists and declare it again over text in a new
@@ -47,13 +70,13 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
 
 
 def load_overwrite(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Replace the rows of table ``name`` (columns matched by position)."""
-    rows.write.insertInto(name, overwrite=True)
+    """Replace the rows of text table ``name`` (columns matched by position)."""
+    _replaced(rows, ESCAPES).write.insertInto(name, overwrite=True)
 
 
 def load_append(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Add rows to table ``name`` (columns matched by position)."""
-    rows.write.insertInto(name)
+    """Add rows to text table ``name`` (columns matched by position)."""
+    _replaced(rows, ESCAPES).write.insertInto(name)
 
 
 def incremental_load(

@@ -7,7 +7,7 @@ import pytest
 
 from tessera.session import work_dir
 from tessera.sources import landed as L
-from tessera.sources.catalog import incremental_load, load_overwrite, recreate_text_table
+from tessera.sources.catalog import incremental_load, load_overwrite, read_text_table, recreate_text_table
 
 
 def landed(spark, dataset, lines):
@@ -49,11 +49,11 @@ def test_untyped_employee_fields_keep_text(spark):
 def test_text_table_round_trips_values_exactly(spark):
     folder = work_dir(spark, "test-catalog")
     recreate_text_table(spark, "t_emp", "ename STRING, dno INT, address STRING", folder)
-    rows = [(" lead space", 1, "a, b"), ("trail ", None, None), ('q"uote', 2, ""), ("Ünïcode", 3, "x")]
+    rows = [(" lead space", 1, "a, b"), ("trail ", None, None), ('q"uote', 2, ""), ("Ünïcode", 3, "x"), ("two\nlines\r", 4, "\\N"), ("\\n", 5, "\\s\\")]
     df = spark.createDataFrame(rows, "ename string, dno int, address string")
     load_overwrite(spark, "t_emp", df)
     load_overwrite(spark, "t_emp", df)
-    back = sorted(tuple(r) for r in spark.table("t_emp").collect())
+    back = sorted(tuple(r) for r in read_text_table(spark, "t_emp").collect())
     assert back == sorted(rows)
     recreate_text_table(spark, "t_emp", "ename STRING, dno INT, address STRING", folder)
     assert spark.table("t_emp").count() == 0
