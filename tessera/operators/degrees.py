@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.ordering import with_position
+from tessera.sources.sinks import materialize
 
 
 def counted_edges(edges: DataFrame, src: str = "node", dst: str = "link") -> DataFrame:
@@ -76,10 +77,11 @@ def vertex_degrees(edges: DataFrame, src: str = "node", dst: str = "link") -> Da
 
 def edge_triplets_with_in_degree(edges: DataFrame, src: str = "node", dst: str = "link") -> DataFrame:
     """Every counted edge row with both endpoints' in-degrees (0 when none).
-    The degree table has one row per vertex; adaptive execution broadcasts it
-    when it is measured small and splits skewed join partitions otherwise."""
+    The degree table has one row per vertex.  It is computed first, because
+    adaptive execution splits a busy vertex only in a join whose sides are not
+    themselves grouped by the join key."""
     e = counted_edges(edges, src, dst)
-    deg = e.groupBy(F.col(dst).alias("_v")).agg(F.count(F.lit(1)).alias("_d"))
+    deg = materialize(e.groupBy(F.col(dst).alias("_v")).agg(F.count(F.lit(1)).alias("_d")))
     a = deg.select(F.col("_v").alias(src), F.col("_d").alias("node_in"))
     b = deg.select(F.col("_v").alias(dst), F.col("_d").alias("link_in"))
     return e.join(a, src, "left").join(b, dst, "left").select(
