@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.state import CommitLog
+from tessera.sources.sinks import materialize
 
 # A frontier with at most this many rows is broadcast to the edge join.
 BROADCAST_FRONTIER_ROWS = 2_000_000
@@ -156,7 +157,9 @@ def partition_sizes(vertices: DataFrame, reached: DataFrame) -> DataFrame:
 
 def edge_cut(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Per source label: edges whose target has the same label (internal) and
-    the others (leaving).  ``labels`` is (id, label) with no NULL labels."""
+    the others (leaving).  ``labels`` is (id, label) with no NULL labels; it is
+    computed first, so that the joins can split busy vertices."""
+    labels = materialize(labels)
     a = labels.select(F.col("id").alias("src"), F.col("label").alias("src_label"))
     b = labels.select(F.col("id").alias("dst"), F.col("label").alias("dst_label"))
     j = edges.join(a, "src", "left").join(b, "dst", "left")
