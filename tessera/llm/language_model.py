@@ -1,105 +1,123 @@
 """Scores texts with a smoothed n-gram model run as a weighted backoff automaton.
 
-The automaton's states are the word just read, or none.  An arc for each word
-pair that is frequent in the training texts leads on with the pair's discounted
-probability; any other word takes the failure arc, which costs the state's
-backoff weight, and then the arc of the word alone.  A text is read once from
-left to right, and the log-probabilities on the way add up.
-
-A word or pair is frequent if it makes up at least ``FREQUENT`` of all training
-tokens.  There are at most 1 / ``FREQUENT`` of each, so this part of the model
-is broadcast whatever the corpus.  The counts of all other words stay
-distributed and meet the texts' rare words in a join; as no such word is
-frequent, none makes a task much larger than others.
+The automaton's states are the word just read, or none.  Each word pair that
+occurs at least ``MIN_PAIR`` times in the training texts has an arc; any other
+word takes the failure arc, which costs the state's backoff weight, and then the
+arc of the word alone.  An arc carries the pair's discounted share of what
+follows its state, plus the share that the failure arc would give the word, so
+what can follow a state sums to one.  A text is read once from left to right,
+and the log-probabilities on the way add up.
+
+The model is a table of what each word and each pair adds to a text's score,
+and it grows with the corpus.  Words and pairs that make up at least
+``FREQUENT`` of all training tokens are broadcast; there are at most
+1 / ``FREQUENT`` of each.  All others stay distributed and meet the texts in a
+join, for which each task first adds up a text's equal words and pairs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import join_path, work_dir
 
 FREQUENT = 5e-6
-#: Taken off the count of each frequent pair, for words not seen after the first.
+#: Rarer pairs say little, and most pairs of a text occur once.
+MIN_PAIR = 2
+#: Taken off the count of each pair, for words not seen after the first.
 DISCOUNT = 0.75
-#: Entries that a task adds up before it passes them on.
-TABLE_ROWS = 500_000
+#: Tokens that a task adds up before it passes them on.
+CHUNK_TOKENS = 2_000_000
+#: Words whose numbers a task remembers.
+KNOWN_WORDS = 1_000_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = b" "
 
 
+class _Numbers(dict):
+    """A 64-bit hash for each word, the same in every task."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = number = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return number
+
+
 def _tokens(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case, and an end."""
     return [*(text or "").encode().lower().split(), END]
 
 
-def _count_words(training: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: Counter = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(table), pa.binary()), pa.array(list(table.values()), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                table.update(_tokens(text.as_py()))
-                if len(table) > TABLE_ROWS:
-                    yield out()
-                    table.clear()
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time: their ids, their lengths, and the numbers of all
+    their words and of the words before these."""
+    numbers = _Numbers()
+    ids, texts, size = [], [], 0
+
+    def out() -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        own = np.concatenate(texts)
+        # Every text ends with END, so END also precedes the next one.
+        return pa.concat_arrays(ids), np.array([len(t) for t in texts]), own, np.concatenate([[numbers[END]], own[:-1]])
+
+    for batch in batches:
+        for i, text in enumerate(batch.column(1)):
+            tokens = _tokens(text.as_py())
+            ids.append(batch.column(0).slice(i, 1))
+            texts.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
+            size += len(tokens)
+            if size >= CHUNK_TOKENS:
+                yield out()
+                ids, texts, size = [], [], 0
+    if texts:
         yield out()
 
-    return training.select("t").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
+def _pairs(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """A number for each pair; ``_pair`` is the same for columns."""
+    b = before.view(np.uint64)
+    return own ^ ((b << np.uint64(1)) | (b >> np.uint64(63))).view(np.int64)
 
-def _numbers(batch: pa.Array, index: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Each text's tokens, and their numbers among the frequent words, or -1."""
-    for text in batch:
-        tokens = _tokens(text.as_py())
-        yield tokens, np.fromiter((index.get(w, -1) for w in tokens), np.int64, len(tokens))
 
+def _pair(before: Column, own: Column) -> Column:
+    return own.bitwiseXOR(F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)))
 
-def _pairs(own: np.ndarray, start: int, n: int) -> np.ndarray:
-    """A number for each token with the one before it; -1 if either is rare."""
-    before = np.concatenate([[start], own[:-1]])
-    return np.where((own < 0) | (before < 0), -1, before * n + own)
 
+def _count(training: DataFrame) -> DataFrame:
+    """(``before``, ``own``, ``c``): how often each pair occurs, and each word,
+    for which ``before`` is NULL."""
 
-def _count_pairs(training: DataFrame, index) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, size = index.value, [], 0
-
-        def out() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
-
-        for batch in batches:
-            for _, own in _numbers(batch.column(0), words):
-                pairs = _pairs(own, words.get(END, -1), len(words))
-                held.append(pairs[pairs >= 0])
-                size += len(held[-1])
-                if size > 8 * TABLE_ROWS:
-                    yield out()
-                    held, size = [], 0
-        if held:
-            yield out()
-
-    return training.select("t").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("c"))
-
-
-def _automaton(pairs: np.ndarray, pair_counts: np.ndarray, counts: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each pair's arc adds to the log-probability of the word alone, and
-    the backoff weight of each state, so that what can follow a state sums to one."""
-    before, own = pairs // len(counts), pairs % len(counts)
-    seen = (pair_counts - DISCOUNT) / counts[before]
-    left = 1 - np.bincount(before, seen, len(counts))
-    other = 1 - np.bincount(before, 10 ** alone[own], len(counts))
-    return np.log10(seen) - alone[own], np.log10(np.maximum(left, 1e-12) / np.maximum(other, 1e-12))
+        for _, _, own, before in _read(batches):
+            words, n = np.unique(own, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int64()), pa.array(words), pa.array(n)], ["before", "own", "n"])
+            _, at, n = np.unique(_pairs(before, own), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[at]), pa.array(own[at]), pa.array(n)], ["before", "own", "n"])
+
+    return training.select("d", "t").mapInArrow(run, "before long, own long, n long").groupBy("before", "own").agg(F.sum("n").alias("c"))
+
+
+def _model(counts: DataFrame, log_all: float) -> DataFrame:
+    """(``key``, ``c``, ``known``, ``base``, ``more``): what each occurrence of
+    a word or a pair adds to a text's known words, its score by single words,
+    and what the automaton adds to that."""
+    pairs = counts.where(F.col("before").isNotNull())
+    used = pairs.groupBy("before").agg(F.sum(F.col("c") - DISCOUNT).alias("used"))
+    words = counts.where(F.col("before").isNull()).select(F.col("own").alias("key"), "c")
+    states = words.join(used.withColumnRenamed("before", "key"), "key", "left").select("key", "c", (1 - F.coalesce("used", F.lit(0.0)) / F.col("c")).alias("left"))
+    first = states.select(F.col("key").alias("before"), F.col("c").alias("c_before"), "left")
+    second = words.select(F.col("key").alias("own"), (F.log10(F.col("c") + 1) - log_all).alias("alone"))
+    seen = (F.col("c") - DISCOUNT) / F.col("c_before") / F.pow(F.lit(10.0), "alone")
+    arcs = pairs.join(first, "before").join(second, "own")
+    return states.select("key", "c", F.lit(1).alias("known"), F.log10(F.col("c") + 1).alias("base"), F.log10("left").alias("more")).unionAll(
+        arcs.select(_pair(F.col("before"), F.col("own")), "c", F.lit(0), F.lit(0.0), F.log10(seen / F.col("left") + 1))
+    )
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,51 +128,53 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     The model learns from the rows for which ``training`` is true.  NULL and
     empty texts consist of their end alone.  ``doc_id`` must not repeat: rows
     that share it are added up.  Without training texts every word is new."""
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = work_dir(spark, "language-model")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(join_path(folder, name))
+        return spark.read.parquet(join_path(folder, name))
+
     source = docs.select(F.col(doc_id).alias("d"), F.col(text).alias("t"), F.coalesce(training, F.lit(False)).alias("train"))
-    learn = source.where("train")
-    counts = _count_words(learn).checkpoint()
-    total, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("c") >= F.lit(total * FREQUENT)).orderBy("word").collect()
-    words = {bytes(r["word"]): i for i, r in enumerate(frequent)}
-    count = np.array([r["c"] for r in frequent], float)
+    counts = written(_count(source.where("train")).where(F.col("before").isNull() | (F.col("c") >= MIN_PAIR)), "counts")
+    total, different = counts.where(F.col("before").isNull()).agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     log_all = float(np.log10(total + different + 1))
-    alone = np.log10(count + 1) - log_all
-    context = docs.sparkSession.sparkContext
-    index = context.broadcast(words)
-    arcs = _count_pairs(learn, index).where(F.col("c") >= max(2, total * FREQUENT)).orderBy("pair").collect() if words else []
-    pairs = np.array([r["pair"] for r in arcs], np.int64)
-    gains, backoff = _automaton(pairs, np.array([r["c"] for r in arcs], float), count, alone)
-    model = context.broadcast((alone, pairs, gains, backoff))
+    model = written(_model(counts, log_all), "model")
+    is_frequent = F.col("c") >= F.lit(total * FREQUENT)
+    frequent = model.where(is_frequent).toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast([frequent[c].to_numpy() for c in ("key", "known", "base", "more")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (alone, pairs, gains, backoff) = index.value, model.value
-        start = words.get(END, -1)
-        for batch in batches:
-            rows = []
-            for tokens, own in _numbers(batch.column(1), words):
-                rare = own < 0
-                base = alone[own[~rare]].sum() - log_all * rare.sum()
-                before = np.concatenate([[start], own[:-1]])
-                read = _pairs(own, start, len(words))
-                at = np.minimum(np.searchsorted(pairs, read), max(len(pairs) - 1, 0))
-                hit = pairs[at] == read if len(pairs) else np.zeros(len(read), bool)
-                fails = before[~hit]
-                more = gains[at[hit]].sum() + backoff[fails[fails >= 0]].sum()
-                rows.append((len(tokens), float(base), float(more), [tokens[i] for i in np.flatnonzero(rare)]))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))] if rows else []
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["d", "n", "base", "more", "rare"])
+        frequent, *adds = shared.value
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        whole = pa.struct(list(zip(("tokens", "known", "base", "more"), kinds)))
+        names = ["key", "d", "n", "whole"]
+        for ids, lengths, own, before in _read(batches):
+            keys = np.concatenate([own, _pairs(before, own)])
+            doc = np.tile(np.repeat(np.arange(len(ids)), lengths), 2)
+            at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
+            hit = frequent[at] == keys if len(frequent) else np.zeros(len(keys), bool)
+            known, base, more = (np.bincount(doc[hit], a[at[hit]], len(ids)) for a in adds)
+            sums = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip((lengths, known.astype(np.int64), base - log_all * lengths, more), kinds)], fields=list(whole))
+            # These need no partner in the join; their key only spreads them.
+            yield pa.RecordBatch.from_arrays([pa.array(np.add.reduceat(own, np.cumsum(lengths) - lengths)), ids, pa.array(lengths), sums], names)
+            keys, doc = keys[~hit], doc[~hit]
+            order = np.lexsort((keys, doc))
+            keys, doc = keys[order], doc[order]
+            use = np.flatnonzero((np.diff(keys, prepend=keys[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
+            n = np.diff(use, append=len(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[use]), ids.take(pa.array(doc[use])), pa.array(n), pa.nulls(len(use), whole)], names)
 
     kind = source.schema["d"].dataType.simpleString()
-    read = source.select("d", "t").mapInArrow(run, f"d {kind}, n long, base double, more double, rare array<binary>")
-    # What is known of a text so far goes with its first rare word.
-    each = read.select("d", "n", "base", "more", F.size("rare").alias("r"), F.posexplode_outer("rare").alias("i", "word"))
-    first = F.coalesce(F.col("i"), F.lit(0)) == 0
-    once = lambda c: F.when(first, F.col(c)).otherwise(0)
-    joined = each.select("d", *[once(c).alias(c) for c in ("n", "base", "more", "r")], "word").join(counts, "word", "left")
-    known = F.sum("n") - F.sum("r") + F.count("c")
-    base = F.sum("base") + F.sum(F.when(F.col("c").isNotNull(), F.log10(F.col("c") + 1)).otherwise(0.0))
-    return joined.groupBy("d").agg(F.sum("n").alias("n_tokens"), known.alias("n_known"), base.alias("base_score"), F.sum("more").alias("more")).select(
-        F.col("d").alias(doc_id), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("more")).alias("score")
+    whole = "struct<tokens: long, known: long, base: double, more: double>"
+    read = source.select("d", "t").mapInArrow(run, f"key long, d {kind}, n long, whole {whole}")
+    joined = read.join(model.where(~is_frequent).drop("c"), "key", "left")
+    add = lambda c: F.sum(F.when(F.col("whole").isNotNull(), F.col(f"whole.{c}")).otherwise(F.coalesce(F.col("n") * F.col(c), F.lit(0)))).alias(c)
+    return joined.groupBy("d").agg(F.sum("whole.tokens").alias("n_tokens"), add("known"), add("base"), add("more")).select(
+        F.col("d").alias(doc_id),
+        "n_tokens",
+        F.col("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        (F.col("base") + F.col("more")).alias("score"),
     )

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -58,6 +59,27 @@ def test_language_model_base_score(spark):
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 1) / (n + v + 1)) for w in own), abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("frequent", [5e-6, 0.02, 1.0])
+def test_language_model_learns_rare_pairs(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 50)
+    # Made-up texts: most pairs are rare, and some words of the last ones are new.
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 30) % 97) for _ in range(40)] + ["w1 w1 new w2", None]
+    tokens = [[*(t or "").encode().split(), b" "] for t in texts]
+    words = Counter(w for t in tokens[:30] for w in t)
+    pairs = Counter(p for t in tokens[:30] for p in zip([b" ", *t], t))
+    pairs = {p: c - 0.75 for p, c in pairs.items() if c >= 2}
+    left = {h: 1 - sum(c for p, c in pairs.items() if p[0] == h) / words[h] for h in words}
+    alone = lambda w: (words[w] + 1) / (sum(words.values()) + len(words) + 1)
+    after = lambda h, w: pairs.get((h, w), 0) / max(words[h], 1) + left.get(h, 1) * alone(w)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 30).collect()}
+    assert len(got) == len(texts)
+    for i, t in enumerate(tokens):
+        assert math.isclose(got[i], sum(math.log10(after(*p)) for p in zip([b" ", *t], t)), abs_tol=1e-9)
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     x = np.random.default_rng(1).normal(size=(60, 8))
     x[10:40] = x[10]
