@@ -4,8 +4,9 @@ validators confirm them, and words nearby adjust the score.
 The four base kinds (e-mail address, IP address, card number, international
 phone number) count whenever their validator agrees.  The added kinds (IBAN,
 social security number, phone number without a country code) need a score of
-at least ``MIN_SCORE``, which a checksum or a telling word before the match
-gives them.
+at least ``MIN_SCORE``, which a checksum or a telling word near the match
+gives them.  A word before a match speaks for it alone ("ssn ..., code ..."),
+but in a list the match passes it on to the next one.
 
 The patterns run in the JVM.  Those that start with a run of characters only
 try a match at the start of the run or where the last match ended, and use
@@ -20,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_SCORE = 0.6
-#: Characters before a match in which context words count.
+#: Characters before and after a match in which context words count.
 CONTEXT_CHARS = 40
+#: How the text between two matches of one list ends, if it is not blank.
+LIST_GAP = r"(?i)(?:^|[,;/|&]|\b(?:and|or))\s*$"
 
 _LOCAL = "A-Za-z0-9._%+-"
 
@@ -106,29 +109,49 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("d"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     found = source.select("row", "d", "t", F.array(*[_found(t, k) for k in KINDS]).alias("kinds"))
     gaps = F.split(t, F.element_at(F.array(*[F.lit(k.pattern) for k in KINDS]), F.col("k.kind") + 1), -1)
-    gap = F.transform(gaps, lambda g: F.struct(F.length(g).alias("len"), F.right(g, F.lit(CONTEXT_CHARS)).alias("context")))
+    gap = F.transform(
+        gaps,
+        lambda g: F.struct(F.length(g).alias("len"), F.right(g, F.lit(CONTEXT_CHARS)).alias("last"), F.left(g, F.lit(CONTEXT_CHARS)).alias("first")),
+    )
     some = F.filter("kinds", lambda k: F.size(k["found"]) > 0)
     each = (
         found.select("row", "d", "t", F.explode_outer(some).alias("k"))
         .select("row", "d", F.col("k.kind").alias("kind"), F.when(F.col("k").isNotNull(), F.arrays_zip(F.col("k.found").alias("match"), gap.alias("gap"))).alias("m"))
         .select("row", "d", "kind", F.posexplode_outer("m").alias("i", "m"))
-        .select("row", "d", "kind", "i", F.col("m.match").alias("match"), F.col("m.gap.len").alias("gap"), F.col("m.gap.context").alias("context"))
+        .select("row", "d", "kind", "i", F.col("m.match").alias("match"), F.col("m.gap.len").alias("gap"), F.col("m.gap.last").alias("last"), F.col("m.gap.first").alias("first"))
     )
     before = Window.partitionBy("row", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.coalesce(F.length("match"), F.lit(0))).over(before)
     name = F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), F.col("kind") + 1)
     base = F.col("kind") < sum(k.base for k in KINDS)
     pick = lambda values: F.element_at(F.array(*values), F.col("kind") + 1)
-    near = pick([F.col("context").rlike(k.words) for k in KINDS])
-    score = pick([F.lit(k.base_score) for k in KINDS]) + F.when(near, 0.4).otherwise(0.0)
-    scored = (
+    by_kind = lambda value: F.coalesce(*[F.when(F.col("kind") == i, value(k.words)) for i, k in enumerate(KINDS)])
+    before_it = by_kind(lambda words: F.col("last").rlike(words))
+    # The length to the end of the first context word of a gap; 0 without one.
+    first = by_kind(lambda words: F.length(F.regexp_extract("first", rf"(?s)^.*?{words}", 0)))
+    start = F.col("end") - F.coalesce(F.length("match"), F.lit(0))
+    # A match has two characters at least, so no more of them fit into the context.
+    following = before.rowsBetween(1, CONTEXT_CHARS // 2)
+    placed = (
         each.withColumn("end", end)
+        .withColumn("start", start)
+        .withColumn("word_end", F.when(first > 0, F.col("start") - F.col("gap") + first))
         .withColumn("name", name)
+        .withColumn("valid", F.col("match").isNotNull() & _valid(F.col("name"), F.col("match")))
+    )
+    told = before_it | (F.min("word_end").over(following) - F.col("end") <= CONTEXT_CHARS)
+    # The last match with a word of its own, if no gap since then ends its list.
+    source_of_word = F.max(F.when(F.col("valid") & F.col("told"), F.col("i"))).over(before)
+    new_list = F.max(F.when((F.col("gap") > CONTEXT_CHARS) | ~F.col("last").rlike(LIST_GAP), F.col("i"))).over(before)
+    near = F.col("told") | (source_of_word >= F.coalesce(new_list, F.lit(0)))
+    score = pick([F.lit(k.base_score) for k in KINDS]) + F.when(near, 0.4).otherwise(0.0)
+    scored = (
+        placed.withColumn("told", F.coalesce(told, F.lit(False)))
         .withColumn("score", F.least(score, F.lit(1.0)))
-        .withColumn("ok", F.col("match").isNotNull() & _valid(F.col("name"), F.col("match")) & (base | (F.col("score") >= MIN_SCORE)))
+        .withColumn("ok", F.col("valid") & (base | (F.col("score") >= MIN_SCORE)))
     )
     span = F.struct(
-        F.col("kind").alias("order"), (F.col("end") - F.length("match")).alias("start"), F.col("end"), F.col("name").alias("kind"), base.alias("base"), "score"
+        F.col("kind").alias("order"), "start", "end", F.col("name").alias("kind"), base.alias("base"), "score"
     )
     return (
         scored.groupBy("row", "d")

@@ -98,6 +98,25 @@ def test_personal_data(spark):
     assert added[9] == [("local_phone", "555-123-4567")]
 
 
+def test_personal_data_in_lists_and_before_its_word(spark):
+    # Made-up numbers.
+    ssn = [f"{i}-45-6789" for i in range(123, 130)]
+    far = " and then a good deal of other text follows here "
+    cases = [
+        ("SSN " + ", ".join(ssn), ssn),
+        (f"{ssn[0]} (SSN)", ssn[:1]),
+        (f"{ssn[0]}, {ssn[1]} (SSN)", ssn[:2]),
+        (f"ssn {ssn[0]} for him, {ssn[1]} for her{far}{ssn[2]}", ssn[:2]),
+        (f"{ssn[0]}{far}ssn {ssn[1]} or {ssn[2]}; {ssn[3]}{far}{ssn[4]}, {ssn[5]}", ssn[1:4]),
+        (f"parts {ssn[0]}, {ssn[1]}", []),
+        ("Tel. 555-123-4567 / 555-123-4568, 555-123-4569 and 555-123-4570", ["555-123-4567", "555-123-4568", "555-123-4569", "555-123-4570"]),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    for r in personal_data.find_personal_data(df).collect():
+        text, want = cases[r.doc_id]
+        assert [text[s.start : s.end] for s in r.spans] == want
+
+
 @pytest.mark.parametrize("parts", ["4", "40"])
 def test_shards_of_equal_bytes(spark, parts):
     before = spark.conf.get("spark.sql.shuffle.partitions")
