@@ -1,11 +1,13 @@
 """Removes lines that recur across documents, found through a log-template tree.
 
 Each line is parsed down a tree of fixed depth: first its token count, then its
-leading tokens, where a number is a variable field.  All that
-lies below the last level counts as variable too, so lines that differ in
-numbers, dates, ids or in their tails share one template.  A template that
-enough documents use is boilerplate or copied text: its first document keeps
-the line, later ones lose it.
+leading tokens, where a number is a variable field.  Lines with one path share a
+template.  A template that enough documents use is boilerplate or copied text:
+its first document keeps the line, later ones lose it.
+
+Lines can open alike and go on differently, so what lies below the last level is
+compared too, a few tokens at a time: a later line is only lost if most of these
+pieces stand at the same place in a line of an earlier document.
 
 A template is a hash of its path, so counting is plain aggregation with partial
 sums, and a line that is in a third of all documents is no heavier than others.
@@ -24,6 +26,8 @@ DEPTH = 12
 LONG_LINE, MIN_DOCS = 13, 2
 #: Shorter ones coincide more easily and need more documents.
 SHORT_LINE, MIN_DOCS_SHORT = 4, 10
+#: Up to four fields of what follows the path, or the blanks between them.
+PIECE = "(?: ?[^ ]++){1,4}| ++"
 
 
 def _tokens(line: Column) -> Column:
@@ -36,6 +40,13 @@ def _path(line: Column) -> Column:
     return F.regexp_replace(F.substring_index(line, " ", DEPTH), "[0-9]+", "0")
 
 
+def _pieces(line: Column, n: Column) -> Column:
+    """Hashes of the pieces after the path, with any number as 0; NULL if the
+    path is the whole line."""
+    rest = F.regexp_replace(F.call_function("substring_index", line, F.lit(" "), DEPTH - n), "[0-9]+", "0")
+    return F.when(n > DEPTH, F.transform(F.regexp_extract_all(rest, F.lit(PIECE), F.lit(0)), lambda p: F.hash(p)))
+
+
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``d``, ``drop``): for each document that loses lines, their positions
     from 0.  ``d`` is the document's id; rows with an equal id are one document."""
@@ -44,7 +55,7 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     parsed = (
         lines.select("d", "pos", "line", _tokens(F.col("line")).alias("n"))
         .where(F.col("n") >= SHORT_LINE)
-        .select("d", "pos", "n", F.xxhash64("n", _path(F.col("line"))).alias("t"))
+        .select("d", "pos", "n", F.xxhash64("n", _path(F.col("line"))).alias("t"), _pieces(F.col("line"), F.col("n")).alias("pieces"))
         .checkpoint()
     )
     # One row per template and document first: a common template is spread over all tasks.
@@ -56,12 +67,14 @@ def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .where(F.col("docs") >= enough)
         .select("t", "first")
     )
-    return (
-        parsed.join(recurring, "t")
-        .where(~F.col("d").eqNullSafe(F.col("first")))
-        .groupBy("d")
-        .agg(F.collect_set("pos").alias("drop"))
-    )
+    alike = parsed.join(recurring, "t")
+    later = ~F.col("d").eqNullSafe(F.col("first"))
+    whole = alike.where(F.col("pieces").isNull() & later).select("d", "pos")
+    pieces = alike.select("d", "pos", "t", F.posexplode("pieces").alias("i", "piece"))
+    place = ["t", "i", "piece"]
+    compared = pieces.join(pieces.groupBy(*place).agg(F.min("d").alias("first")), place)
+    most = compared.groupBy("d", "pos").agg(F.avg(later.cast("int")).alias("share")).where(F.col("share") > 0.5).select("d", "pos")
+    return whole.unionAll(most).groupBy("d").agg(F.collect_set("pos").alias("drop"))
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -155,3 +155,14 @@ def test_recurring_lines(spark):
     assert got[20].text is None and got[21].text == "" and got[22].text == rows[-1][1]
     assert got[None].text == ""
     assert line_templates.drop_recurring_lines(df.limit(0)).count() == 0
+
+
+def test_lines_that_only_open_alike_stay(spark):
+    # Made-up lines: one opening with different ends, and near copies of one of them.
+    opening = "please read the following text with care and then answer this question:"
+    ends = ["why do rivers bend where the land is flat and soft", "how long may bread rest before it goes into an oven", "who wrote down which ships came in during that cold winter"]
+    rows = [(i, f"{opening} {e}") for i, e in enumerate(ends)]
+    rows += [(3, rows[1][1]), (4, rows[1][1].replace("bread", "dough"))]
+    assert len({len(t.split()) for _, t in rows[:2]}) == 1
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**dict(rows[:3]), 3: "", 4: ""}
