@@ -11,7 +11,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, language_model, line_templates, neighbours, personal_data, quality, sharding, similarity, token_files
+from tessera.llm import (
+    bpe,
+    decontamination,
+    language_model,
+    lexical_search,
+    line_templates,
+    neighbours,
+    page_text,
+    personal_data,
+    quality,
+    repetition,
+    sharding,
+    similarity,
+    token_files,
+)
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -114,3 +128,33 @@ def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, path: str) -> DataFrame:
     """Every document's shingle count and near-duplicate component."""
     return similarity.near_duplicates(read_table(spark, path, "documents"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, its longest one, and digests of
+    all its runs and of its text without the repeats."""
+    found = repetition.periodic_runs(docs)
+    line = lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))
+    # The greatest struct is the longest run, and of those the first with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        _sha256(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.main_text(read_table(spark, path, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def best_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.search(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"))
