@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.session import checkpoint_root
 
@@ -35,3 +36,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
     table = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
     pos = table[part] + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1
     return ordered.withColumn(name, pos.cast("bigint")).drop("_mid").orderBy(name)
+
+
+def first_n(df: DataFrame, by: list[str], order: list[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each group of ``by`` under ``order``.  Each task
+    keeps only its own first ``n`` rows of a group before rows are shuffled, so
+    no task sees a whole group, however large it is."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")

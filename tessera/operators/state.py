@@ -18,11 +18,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import join_path
+from tessera.session import join_path, path_exists
 
 
 def new_run() -> str:
@@ -30,10 +29,6 @@ def new_run() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def _missing(exc: AnalysisException) -> bool:
-    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 class CommitLog:
     """Attempt folders and the commit log under one root, keyed by ``key``."""
 
@@ -43,12 +38,11 @@ class CommitLog:
         self.key = key
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(join_path(self.root, "commits"))
-        except AnalysisException as exc:
-            if _missing(exc):
-                return None
-            raise
+        folder = join_path(self.root, "commits")
+        # The folder is there before its first commit has finished.
+        if not path_exists(self.spark, join_path(folder, "_SUCCESS")):
+            return None
+        return self.spark.read.parquet(folder)
 
     def last_committed(self) -> int | None:
         commits = self._commits()

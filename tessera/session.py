@@ -43,6 +43,12 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any filesystem that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def cluster_conf(total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
     """Session settings suited to these jobs on a large cluster, to pass to
     ``SparkSession.builder.config``.

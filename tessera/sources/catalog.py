@@ -13,12 +13,14 @@ recreating a table never sees rows of an earlier run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.state import CommitLog, new_run
 from tessera.session import join_path
+from tessera.sources.landed import read_text_files
 
 TEXT_OPTIONS = (
     "sep ',', header 'false', ignoreLeadingWhiteSpace 'false', "
@@ -79,6 +81,21 @@ def load_append(spark: SparkSession, name: str, rows: DataFrame) -> None:
     _replaced(rows, ESCAPES).write.insertInto(name)
 
 
+def load_text_files(
+    spark: SparkSession,
+    name: str,
+    paths: list[str] | str,
+    rows: Callable[[DataFrame], DataFrame],
+    overwrite: bool = False,
+) -> None:
+    """Load text files or folders into table ``name``, replacing its rows with
+    ``overwrite`` and adding to them without.  ``rows`` turns the lines, as
+    :func:`~tessera.sources.landed.read_text_files` returns them without
+    numbers, into the table's columns.  All files go through one job."""
+    load = load_overwrite if overwrite else load_append
+    load(spark, name, rows(read_text_files(spark, paths, name, numbered=False)))
+
+
 def incremental_load(
     spark: SparkSession,
     source: DataFrame,

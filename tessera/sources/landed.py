@@ -23,10 +23,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions import text as T
+from tessera.sources.sinks import materialize
 
 # Number of required fields and the type check for each, per dataset.
 LAYOUTS: dict[str, tuple[int, dict[int, str]]] = {
@@ -135,8 +137,13 @@ def read_adjacency_strict(landed: DataFrame) -> StrictRead:
 
 def read_edges_lenient(landed: DataFrame) -> DataFrame:
     """``node, link BIGINT`` for every ``edges`` line; unreadable fields are NULL."""
+    return edge_rows(lines_of(landed, "edges"))
+
+
+def edge_rows(lines: DataFrame) -> DataFrame:
+    """``node, link BIGINT`` for every one of ``lines``; unreadable fields are NULL."""
     parts = T.fields(F.col("line"))
-    return lines_of(landed, "edges").select(
+    return lines.select(
         "file_name",
         "line_no",
         T.as_bigint(T.field(parts, 0)).alias("node"),
@@ -185,16 +192,31 @@ def validation_report(landed: DataFrame) -> DataFrame:
     ).select("dataset", "file_name", "lines", "accepted", "blank", "missing_field", "bad_value")
 
 
-def read_text_files(spark, paths: list[str] | str, dataset: str) -> DataFrame:
-    """Landed-line rows from plain text files: ``file_name`` is the file's path
-    and ``line_no`` the 1-based line number within it.  Line numbers come from
-    one sequential read per file (``wholetext``), so use it for moderately sized
-    files; large files are better landed already as rows."""
-    df = spark.read.text(paths, wholetext=True).withColumn("file_name", F.col("_metadata.file_path"))
-    exploded = df.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
-    )
-    return exploded.select(
-        F.lit(dataset).alias("dataset"), "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+#: File parts of 128 MB whose line counts are sent to every task; more are joined instead.
+SENT_PARTS = 500_000
+
+
+def read_text_files(spark: SparkSession, paths: list[str] | str, dataset: str, numbered: bool = True) -> DataFrame:
+    """Landed-line rows from plain text files or folders: ``file_name`` is the
+    file's path and ``line_no`` the 1-based number of the line within it.  A line
+    ends at a line feed; a carriage return before it belongs to the line.
+
+    Spark reads large files in parts, by several tasks.  A line's number is its
+    place in its part plus the lines of all earlier parts of the file.  The lines
+    are checkpointed first, so that parts and places stay as they were counted;
+    with ``numbered=False`` they are not, and ``line_no`` is NULL."""
+    source = F.col("_metadata")
+    lines = spark.read.text(paths, lineSep="\n")
+    if not numbered:
+        return lines.select(F.lit(dataset).alias("dataset"), source.file_path.alias("file_name"),
+                            F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    placed = materialize(lines.select(source.file_path.alias("file_name"), source.file_block_start.alias("part"),
+                                      F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    parts = placed.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    offsets = materialize(parts.select("file_name", "part", (before - F.col("first") + 1).alias("offset")))
+    if offsets.count() <= SENT_PARTS:
+        offsets = F.broadcast(offsets)
+    numbers = (F.col("place") + F.col("offset")).alias("line_no")
+    return placed.join(offsets, ["file_name", "part"]).select(F.lit(dataset).alias("dataset"), "file_name", numbers, "line")
