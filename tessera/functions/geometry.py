@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CENTROIDS = 10_000
+MAX_CENTROIDS = 1_000_000
+
+# Longer centroid lists are searched by boxes (``functions.nearest``): beyond
+# this an expression with every centroid takes long to compile and to evaluate.
+COMPILED_CENTROIDS = 500
 
 # Generated methods above HotSpot's 8000-byte limit are never JIT-compiled;
 # Spark's documentation recommends this value for its whole-stage limit so

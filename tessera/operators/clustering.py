@@ -4,9 +4,10 @@ Points are rows with coordinate columns (``x, y`` by default, any number of
 dimensions) or one array column.  Rows with a NULL or NaN coordinate take no
 part.  Each point goes to the nearest centroid by Euclidean distance, the
 smallest ``cid`` winning a tie; empty clusters vanish.  Centroid lists are
-small and size-checked; they are collected to the driver and compiled into the
-assignment expression, so assignment is a projection (no shuffle, no join) and
-each step's only exchange carries one partial sum per cluster and task.
+size-checked and collected to the driver; short ones are compiled into the
+assignment expression and long ones sent to the tasks as a search structure, so
+assignment is a projection (no shuffle, no join) and each step's only exchange
+carries one partial sum per cluster and task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions import nearest
 from tessera.operators.state import CommitLog
 
 Centroids = list[tuple[int, tuple[float, ...]]]
@@ -56,8 +58,11 @@ def valid_points(points: DataFrame, coords: Sequence[str] = ("x", "y")) -> DataF
 def assign(points: DataFrame, cents: Centroids, coords: Sequence[str] = ("x", "y")) -> DataFrame:
     """``points`` plus ``cid`` and ``distance`` of the nearest centroid (NULL
     for a point with a NULL or NaN coordinate)."""
-    G.prefer_compiled_code(points.sparkSession)
-    near = G.with_nearest(points, list(coords), cents)
+    if len(cents) > G.COMPILED_CENTROIDS:
+        near = nearest.with_nearest(points, list(coords), cents)
+    else:
+        G.prefer_compiled_code(points.sparkSession)
+        near = G.with_nearest(points, list(coords), cents)
     return near.withColumn("cid", F.col("_cid")).withColumn("distance", F.sqrt("_d2")).drop("_cid", "_d2")
 
 

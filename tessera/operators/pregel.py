@@ -12,17 +12,23 @@ superstep stays JVM-side:
 
 The first superstep sends along the out-edges of every vertex; later ones only
 from vertices that received a message in the previous superstep.  The run
-stops when no message is sent, or after ``max_iter`` supersteps.  The vertex
-state is checkpointed each superstep, so the plan does not grow.
+stops when no message is sent, or after ``max_iter`` supersteps (no limit with
+None).  The vertex state is checkpointed each superstep, so the plan does not
+grow.  Edges are shuffled once per run and then stay cached by source.  Where
+``send`` does not look at the target, messages are merged before they are
+shuffled, so a busy target costs one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tessera.operators.held_edges import HeldEdges
+
 _MERGES = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -30,13 +36,14 @@ class Side:
     """Column accessor for one end of an edge: ``side.attr``, ``side.id``."""
 
     def __init__(self, prefix: str):
-        self._prefix = prefix
+        self._prefix, self._used = prefix, False
 
     def __getattr__(self, name: str) -> Column:
+        self._used = True
         return F.col(f"{self._prefix}{name}")
 
     def __getitem__(self, name: str) -> Column:
-        return F.col(f"{self._prefix}{name}")
+        return getattr(self, name)
 
 
 def pregel(
@@ -45,7 +52,7 @@ def pregel(
     send: Callable[[Side, Side, Side], Column],
     merge: str | Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
-    max_iter: int = 20,
+    max_iter: int | None = 20,
     initial: Column | None = None,
 ) -> DataFrame:
     """Run a vertex program over ``vertices (id, attr)`` and directed ``edges
@@ -58,16 +65,16 @@ def pregel(
         state = state.select("id", update(F.col("attr"), initial).cast(attr_type).alias("attr"))
     state = state.withColumn("active", F.lit(True)).checkpoint()
     edge_cols = [c for c in edges.columns if c not in ("src", "dst")]
-    e = edges.select("src", "dst", *[F.col(c).alias(f"edge_{c}") for c in edge_cols])
-    for step in range(max_iter):
+    held = HeldEdges(edges.select("src", "dst", *[F.col(c).alias(f"edge_{c}") for c in edge_cols]))
+    target = Side("dst_")
+    message = send(Side("src_"), target, Side("edge_"))
+    for step in count() if max_iter is None else range(max_iter):
         sent = Observation(f"messages_{step}")
-        srcs = state.where("active").select(F.col("id").alias("src"), F.col("attr").alias("src_attr"))
-        dsts = state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"))
-        trip = e.join(srcs, "src").join(dsts, "dst")
+        trip = held.with_values(state.where("active").select(F.col("id").alias("src"), F.col("attr").alias("src_attr")))
+        if target._used:
+            trip = trip.join(state.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr")), "dst")
         msg = (
-            trip.select(
-                F.col("dst").alias("id"), send(Side("src_"), Side("dst_"), Side("edge_")).alias("msg")
-            )
+            trip.select(F.col("dst").alias("id"), message.alias("msg"))
             .where(F.col("msg").isNotNull())
             .groupBy("id")
             .agg(agg("msg").alias("msg"))
@@ -88,6 +95,7 @@ def pregel(
             )
             .checkpoint()
         )
+    held.release()
     return state.select("id", "attr")
 
 
@@ -123,7 +131,7 @@ def max_label_program(vertices: DataFrame, edges: DataFrame, max_iter: int = 5)
     return out.withColumnRenamed("attr", "label")
 
 
-def hop_distance_program(vertices: DataFrame, edges: DataFrame, source: int, max_iter: int = 5) -> DataFrame:
+def hop_distance_program(vertices: DataFrame, edges: DataFrame, source: int, max_iter: int | None = 5) -> DataFrame:
     """Single-source hop distances as a vertex program (a unit-weight
     shortest-path program).  Returns (id, distance), NULL where unreached."""
     v = vertices.select(

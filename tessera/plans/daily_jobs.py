@@ -31,7 +31,8 @@ def take_in_edges(table: DayTable, edges: DataFrame, loads: list[int]) -> None:
     part = counted_edges(edges).where(F.col("batch_no").between(min(loads), max(loads)) & F.col("batch_no").isin(loads))
     new = materialize(part.groupBy(F.to_date("observed_at").alias("day"), F.col("link").alias("id")).agg(F.count(F.lit(1)).alias("total")))
     changed = {r.day for r in new.select("day").distinct().collect()}
-    written = changed | {d + ONE_DAY for d in changed if d + ONE_DAY in table.versions()}
+    known = table.versions()
+    written = changed | {d + ONE_DAY for d in changed if d + ONE_DAY in known}
     old = table.read(DEGREE_COLUMNS, written | {d - ONE_DAY for d in written}).select("day", "id", "total")
     totals = old.unionByName(new).groupBy("day", "id").agg(F.sum("total").alias("total"))
     before = totals.select(F.date_add("day", 1).alias("day"), "id", F.col("total").alias("before"))
@@ -93,7 +94,7 @@ def follow_points(
             state[cid] = pos, total, count
             rows.append((datetime.date(1970, 1, 1) + day * ONE_DAY, cid, *map(float, pos), n, count, *total))
         columns = [*[f"{c} double" for c in coords], "n long", "total long", *[f"sum_{c} double" for c in coords]]
-        log.write_committed(day, spark.createDataFrame(rows, "day date, cid long, " + ", ".join(columns)))
+        log.commit(day, log.write(day, spark.createDataFrame(rows, "day date, cid long, " + ", ".join(columns)).coalesce(1)))
     if log.last_committed() is None:
         return spark.createDataFrame([], "day date, cid long, " + "".join(f"{c} double, " for c in coords) + "n long, total long")
     return log.read().select("day", "cid", *coords, "n", "total")

@@ -10,7 +10,7 @@ from tessera.functions.formatting import joined
 from tessera.operators import adjacency as A
 from tessera.operators import traversal as T
 from tessera.operators.ordering import first_n
-from tessera.plans.text_jobs import ADJACENCY_LINES_SQL, EDGE_LINES_LENIENT_SQL
+from tessera.plans.text_jobs import ADJACENCY_LINES_SQL
 from tessera.session import join_path, work_dir
 from tessera.sources import landed as L
 from tessera.sources.catalog import load_text_files, recreate_text_table
@@ -51,8 +51,6 @@ def partition_seeded_by_files(
     return sizes
 
 
-EDGE_TABLE_FROM_FILES_SQL = f"SELECT node, link FROM ({EDGE_LINES_LENIENT_SQL})"
-
 PARTITION_SEEDED_BY_FILES_SQL = f"""
 WITH RECURSIVE adj AS (
   SELECT * FROM ({ADJACENCY_LINES_SQL}) SEMI JOIN (SELECT file_name, line_no FROM landed_lines WHERE line NOT LIKE '%-%')

@@ -166,10 +166,10 @@ def weakly_connected_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return T.connected_components(_link_edges(spark, sf_dir))
 
 
-def vertex_program_hop_distances(spark: SparkSession, sf_dir: str, max_iter: int = 20) -> DataFrame:
+def vertex_program_hop_distances(spark: SparkSession, sf_dir: str, max_iter: int | None = None) -> DataFrame:
     """A user-defined vertex program on the edge list: hop distances from the
     most active source, sent along edges and merged by minimum until no vertex
-    improves or ``max_iter`` supersteps.  Returns (id, distance) for every
+    improves, or for at most ``max_iter`` supersteps.  Returns (id, distance) for every
     vertex, NULL where not reached."""
     edges = _link_edges(spark, sf_dir).where(F.col("node").isNotNull() & F.col("link").isNotNull())
     src = T.most_active_source(edges)

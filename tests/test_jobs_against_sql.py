@@ -8,8 +8,11 @@ import os
 import pytest
 
 from tessera.plans import cluster_jobs as CJ
+from tessera.plans import daily_jobs as YJ
 from tessera.plans import degree_jobs as DJ
+from tessera.plans import file_jobs as FJ
 from tessera.plans import graph_jobs as GJ
+from tessera.plans import network_jobs as NJ
 from tessera.plans import relational_jobs as RJ
 from tessera.plans import text_jobs as TJ
 from tests.compare import assert_same, duck
@@ -74,6 +77,10 @@ CASES = {
     "kmeans_from_text": (TJ.kmeans_from_text, TJ.KMEANS_FROM_TEXT_SQL),
     "bfs_partition_from_text": (TJ.bfs_partition_from_text, TJ.BFS_PARTITION_FROM_TEXT_SQL),
     "adjacency_upsert": (TJ.adjacency_upsert, TJ.ADJACENCY_UPSERT_SQL),
+    "triangle_counts": (NJ.triangle_counts, NJ.TRIANGLE_COUNTS_SQL),
+    "partition_export": (NJ.partition_export, NJ.PARTITION_EXPORT_SQL),
+    "partition_seeded_by_files": (FJ.partition_seeded_by_files, FJ.PARTITION_SEEDED_BY_FILES_SQL),
+    "daily_in_degree_backfill": (YJ.daily_in_degree_backfill, YJ.DAILY_IN_DEGREE_SQL),
     "edge_table_incremental_load": (TJ.edge_table_incremental_load, TJ.EDGE_TABLE_INCREMENTAL_LOAD_SQL),
 }
 
