@@ -13,18 +13,24 @@ complete files on any store and repeats a lost task safely.
 
 from __future__ import annotations
 
-from array import array
+import string
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.text import chunks
+
 FILE_TOKENS = 4_000_000
-#: Distinct words that a task remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Bytes of text that are encoded together.
+CHUNK_BYTES = 4 << 20
+#: Distinct pieces of at most so many characters that a task remembers; beyond it, it starts anew.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 100_000, 40
 #: Bits between two stored counts of ones.
 BLOCK = 512
 
@@ -134,15 +140,67 @@ class WaveletMatrix:
         return out
 
 
+#: A-Z in lower case, and white space as plain spaces.
+_PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t\n\r\v\f", string.ascii_lowercase.encode() + b" " * 5)
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece, each distinct piece once per chunk.
+
+    It suits tokenizers that lower-case, drop white space and never join a letter
+    with punctuation after it: texts are cut at both places.  A text that holds a
+    special token in any case is encoded whole, because those are matched as written."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        texts = pc.fill_null(texts, "")
+        valid, ends, data = texts.buffers()
+        plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(_PLAIN))
+        lowered = pa.Array.from_buffers(texts.type, len(texts), [None, ends, plain], offset=texts.offset)
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(pc.replace_substring_regex(lowered, r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2"), " ")
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        fresh = dict(zip(new, self._ids(new)))
+        found = [fresh[p] if p in fresh else self.known[p] for p in pieces]
+        self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= REMEMBERED_LENGTH)
+        # The ids of all pieces in the order of the texts.
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        flat, begins, order = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        lengths = sizes[order]
+        stops = np.cumsum(lengths)
+        ids = flat[np.repeat(begins[order] - (stops - lengths), lengths) + np.arange(lengths.sum())]
+        bounds = np.append(0, stops)[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))]
+        encoded = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        for i in np.flatnonzero(whole):
+            encoded[i] = self._ids([texts[i].as_py()])[0]
+        return encoded
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = 1, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
     """Encodes every whole text, appends ``end_id``, and writes the ids in
     ascending order of ``doc_id`` to new files in ``folder``.
 
-    ``tokenizer_json`` is the content of a tokenizer file that drops white space
-    and never joins what lies on both sides of a space or line break, so that
-    each distinct piece between them is encoded once.  NULL and empty texts
+    ``tokenizer_json`` is the content of a tokenizer file of the kind that
+    :class:`PieceEncoder` describes.  NULL and empty texts
     have the end id only.  Documents without an id come first."""
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -151,34 +209,22 @@ def write_token_files(
     shared = spark.sparkContext.broadcast((tokenizer_json, np.array(cuts)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         spec, cuts = shared.value
-        tokenizer, known = Tokenizer.from_str(spec), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, end = PieceEncoder(spec), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            packed = []
-            for value in batch.column(1):
-                pieces = (value.as_py() or "").replace("\n", " ").split(" ")
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list(set(pieces).difference(known))
-                for piece, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[piece] = array("I", encoded.ids).tobytes()
-                packed.append(b"".join([known[p] for p in pieces]) + end)
-            task = np.searchsorted(cuts, batch.column(0).to_numpy(), side="right")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(task, pa.int32())], ["d", "ids", "task"])
+            for chunk in chunks(batch, 1, CHUNK_BYTES):
+                packed = [ids + end for ids in encoder.encode(chunk.column(1))]
+                task = np.searchsorted(cuts, chunk.column(0).to_numpy(), side="right")
+                yield pa.RecordBatch.from_arrays([chunk.column(0), pa.array(packed, pa.binary()), pa.array(task, pa.int32())], ["d", "ids", "task"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs_, parts, size = [], [], 0
+        docs_, parts, size, nth = [], [], 0, TaskContext.get().partitionId() << 32
 
         def file() -> pa.RecordBatch:
             matrix = WaveletMatrix.build(np.concatenate(parts))
             lengths = np.array([len(p) for p in parts], np.int64)
-            columns = [pa.array([docs_[0]]), pa.array([size]), pa.array([docs_]), pa.array([lengths]), pa.array([matrix.dump()], pa.large_binary())]
-            return pa.RecordBatch.from_arrays(columns, ["first_doc", "n_tokens", "doc_ids", "lengths", "tokens"])
+            columns = [pa.array([nth]), pa.array([size]), pa.array([docs_]), pa.array([lengths]), pa.array([matrix.dump()], pa.large_binary())]
+            return pa.RecordBatch.from_arrays(columns, ["file", "n_tokens", "doc_ids", "lengths", "tokens"])
 
         for batch in batches:
             for d, ids in zip(*batch.columns[:2]):
@@ -187,13 +233,13 @@ def write_token_files(
                 size += len(parts[-1])
                 if size >= FILE_TOKENS:
                     yield file()
-                    docs_, parts, size = [], [], 0
+                    docs_, parts, size, nth = [], [], 0, nth + 1
         if parts:
             yield file()
 
     encoded = source.mapInArrow(encode, "d long, ids binary, task int")
     placed = encoded.repartitionById(tasks, F.col("task")).sortWithinPartitions("d", F.xxhash64("ids"))
-    files = placed.select("d", "ids").mapInArrow(build, "first_doc long, n_tokens long, doc_ids array<long>, lengths array<long>, tokens binary")
+    files = placed.select("d", "ids").mapInArrow(build, "file long, n_tokens long, doc_ids array<long>, lengths array<long>, tokens binary")
     files.write.option("maxRecordsPerFile", 1).parquet(folder)
 
 
@@ -202,20 +248,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     the files: ids of all documents before it, its own ids with the end id, and
     the checksum of those as little-endian unsigned 32-bit integers."""
     files = spark.read.parquet(folder)
-    # One narrow row per file, so a single ordered window is small.
-    order = Window.orderBy("first_doc", "last_doc")
-    sizes = files.select("first_doc", F.element_at("doc_ids", -1).alias("last_doc"), "n_tokens")
-    starts = sizes.groupBy("first_doc", "last_doc").agg(F.sum("n_tokens").alias("n")).withColumn("file_start", F.sum("n").over(order) - F.col("n"))
+    # One narrow row per file, so a single ordered window is small.  Files are numbered in the order of their documents.
+    starts = files.select("file", (F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")).alias("file_start"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, lengths, tokens in zip(*batch.columns):
+            for file, doc_ids, lengths, tokens in zip(*batch.columns):
                 ids, ends = WaveletMatrix.load(tokens.as_py()).ids().astype("<u4"), np.cumsum(lengths.values.to_numpy())
                 begins = ends - lengths.values.to_numpy()
                 d = doc_ids.values
                 sums = pa.array([crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)], pa.int64())
-                first, last = (pa.array(np.full(len(d), d[i].as_py())) for i in (0, len(d) - 1))
-                yield pa.RecordBatch.from_arrays([d, first, last, pa.array(begins), pa.array(ends - begins), sums], ["doc_id", "first_doc", "last_doc", "own_start", "n_tokens", "ids_crc32"])
+                number = pa.array(np.full(len(d), file.as_py()))
+                yield pa.RecordBatch.from_arrays([d, number, pa.array(begins), pa.array(ends - begins), sums], ["doc_id", "file", "own_start", "n_tokens", "ids_crc32"])
 
-    read = files.select("doc_ids", "lengths", "tokens").mapInArrow(unpack, "doc_id long, first_doc long, last_doc long, own_start long, n_tokens long, ids_crc32 long")
-    return read.join(starts, ["first_doc", "last_doc"]).select("doc_id", (F.col("file_start") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32")
+    read = files.select("file", "doc_ids", "lengths", "tokens").mapInArrow(unpack, "doc_id long, file long, own_start long, n_tokens long, ids_crc32 long")
+    return read.join(starts, "file").select("doc_id", (F.col("file_start") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32")

@@ -41,6 +41,33 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, token_files.read_token_files(spark, folder).collect())) == want
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    import random
+
+    import pyarrow as pa
+
+    spec = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    plain, encoder, pick = Tokenizer.from_str(spec), token_files.PieceEncoder(spec), random.Random(8)
+    parts = ["It's", "'s", "'RE", "Word", "word", ",", "...", " ", "\n", "\t", "\u00a0", "\u2028", "e\u0301", "\u0301", "=\u0338", "\u0130", "1", "\u4e2d",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "\x00", "\x1f", "\x85", "\u03a3", "'", '"', "S", "t", "\u00c9"]
+    texts = [None, "", *["".join(pick.choice(parts) for _ in range(pick.randint(1, 12))) for _ in range(4000)]]
+    for a in (0, 2000):
+        some = pa.array(texts, pa.string())[a : a + 2000]
+        for text, ids in zip(texts[a:], encoder.encode(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_token_files_with_repeated_ids_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 4)
+    spec = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    rows, folder = [(7, "the cat sat")] * 3 + [(8, "the"), (None, "cat")], work_dir(spark, "test-repeated")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), spec, folder)
+    assert sorted(r[1:3] for r in token_files.read_token_files(spark, folder).collect()) == [(0, 2), (2, 4), (6, 4), (10, 4), (14, 2)]
+    empty = work_dir(spark, "test-empty")
+    token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), spec, empty)
+    assert token_files.read_token_files(spark, empty).count() == 0
+
+
 def test_wavelet_matrix_searches():
     x = np.random.default_rng(0).integers(0, 300, 3000).astype(np.uint32)
     m = token_files.WaveletMatrix.load(token_files.WaveletMatrix.build(x).dump())
