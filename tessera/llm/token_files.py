@@ -13,6 +13,8 @@ complete files on any store and repeats a lost task safely.
 
 from __future__ import annotations
 
+import json
+import re
 import string
 from collections.abc import Iterator
 from zlib import crc32
@@ -30,7 +32,7 @@ FILE_TOKENS = 4_000_000
 #: Bytes of text that are encoded together.
 CHUNK_BYTES = 4 << 20
 #: Distinct pieces of at most so many characters that a task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 100_000, 40
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 300_000, 40
 #: Bits between two stored counts of ones.
 BLOCK = 512
 
@@ -142,19 +144,27 @@ class WaveletMatrix:
 
 #: A-Z in lower case, and white space as plain spaces.
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t\n\r\v\f", string.ascii_lowercase.encode() + b" " * 5)
+#: Words that normalizing and splitting leave as they are.
+_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once per chunk.
 
     It suits tokenizers that lower-case, drop white space and never join a letter
-    with punctuation after it: texts are cut at both places.  A text that holds a
+    with punctuation after it: texts are cut at both places.  Plain words go
+    straight to the merges, without the tokenizer's own preparation.  A text that holds a
     special token in any case is encoded whole, because those are matched as written."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        merges = json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
+        self.merges = Tokenizer.from_str(json.dumps(merges))
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merges.no_truncation()
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -162,6 +172,15 @@ class PieceEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        words = [p for p in pieces if _WORD.fullmatch(p)]
+        others = [p for p in pieces if not _WORD.fullmatch(p)]
+        coded = self.merges.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, ends = np.array(coded.ids, "<u4"), np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))).tolist()
+        packed = ids.tobytes()
+        found = {w: packed[4 * a : 4 * b] for w, a, b in zip(words, [0, *ends], ends)}
+        return found | dict(zip(others, self._ids(others)))
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         texts = pc.fill_null(texts, "")
@@ -171,13 +190,13 @@ class PieceEncoder:
         whole = np.zeros(len(texts), bool)
         for token in self.special:
             whole |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
-        split = pc.split_pattern(pc.replace_substring_regex(lowered, r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2"), " ")
+        split = pc.split_pattern(pc.replace_substring_regex(lowered, r"([a-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~])", r"\1 \2"), " ")
         coded = split.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
-        fresh = dict(zip(new, self._ids(new)))
+        fresh = self._pieces(new)
         found = [fresh[p] if p in fresh else self.known[p] for p in pieces]
         self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= REMEMBERED_LENGTH)
         # The ids of all pieces in the order of the texts.
