@@ -3,11 +3,13 @@
 With one more dimension that gives all vectors the same length, the largest
 inner product is the smallest distance.  Vectors are turned by one random
 rotation, after which any first few dimensions show a fair part of a distance,
-and dealt to lists around centroids.  Each query visits the nearest lists and
-reads the vectors there in blocks of columns: after every block, a candidate is
-abandoned when its partial distance is too large for it to belong to the
-nearest found so far, by a test that errs with small probability.  What remains
-is scored exactly, on the original vectors.
+and dealt to lists around centroids.  Each query first searches its nearest
+lists, and its last rank there becomes a threshold.  Then it visits every other
+list that could hold something better, judging by centre and radius.  Vectors are
+read in blocks of columns: after every block, a candidate is abandoned when its
+partial distance is too large for it to pass the threshold, by a test that errs
+with small probability.  What remains is scored exactly, on the original vectors,
+and only candidates that pass the threshold leave a list.
 
 The centroids come from a bounded sample; every vector is indexed.  Lists are
 split into cells of bounded size, so neither a crowded region nor a vector with
@@ -28,9 +30,11 @@ from tessera.session import checkpoint_root
 SAMPLE_ROWS = 20_000
 #: Vectors for each list, up to MOST_LISTS lists.
 LIST_ROWS, MOST_LISTS = 1_000, 4_096
-#: Part of the lists that a query visits, and the least number.
-PROBED, LEAST_PROBED = 0.7, 8
+#: Vectors that a query searches for its threshold, for each of the ``k`` wanted.
+FIRST_ROWS = 10
 CELL_ROWS = 4_000
+#: Queries that are compared with a cell at once.
+QUERIES_AT_ONCE = 64
 #: Columns read between two tests, and how sure a test is (higher errs less).
 BLOCK, CAUTION = 16, 2.1
 
@@ -47,22 +51,30 @@ def _centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
-def _scan(vectors: np.ndarray, turned: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, turned_query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of a cell for one query: their ids and exact scores."""
-    alive = np.flatnonzero(ids != own)
-    if len(alive) > 4 * k:
-        some = alive[:: len(alive) // (4 * k)]
-        limit = np.partition(((turned[some] - turned_query) ** 2).sum(1), k - 1)[k - 1]
-        partial, width = np.zeros(len(alive), turned.dtype), turned.shape[1]
-        for at in range(0, width - BLOCK, BLOCK):
-            partial += ((turned[alive, at : at + BLOCK] - turned_query[at : at + BLOCK]) ** 2).sum(1)
-            seen = at + BLOCK
-            keep = partial * (width / seen) <= limit * (1 + CAUTION / seen**0.5) ** 2 + 1e-9
-            alive, partial = alive[keep], partial[keep]
+def _scan(held: tuple[np.ndarray, ...], asked: tuple[np.ndarray, ...], limit: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of a cell for each of some queries, if they pass its
+    threshold: places of the queries, ids and exact scores.  ``held`` has ids,
+    vectors and turned vectors, ``asked`` the same and thresholds; ``limit`` is
+    each query's greatest squared distance that passes."""
+    (ids, vectors, turned), (own, queries, turned_queries, least) = held, asked
+    width = turned.shape[1]
+    allowed = lambda seen: limit * (1 + CAUTION / seen**0.5) ** 2 * seen / width
+    a, b = turned_queries[:, :BLOCK], turned[:, :BLOCK]
+    partial = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
+    query, row = np.nonzero(partial <= allowed(min(BLOCK, width))[:, None])
+    partial = partial[query, row]
+    for at in range(BLOCK, width - BLOCK, BLOCK):
+        partial += ((turned[row, at : at + BLOCK] - turned_queries[query, at : at + BLOCK]) ** 2).sum(1)
+        keep = partial <= allowed(at + BLOCK)[query]
+        query, row, partial = query[keep], row[keep], partial[keep]
     # A sum for each row, so that equal vectors get equal scores.
-    scores = (vectors[alive] * query).sum(1)
-    best = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][best], scores[best]
+    scores = (vectors[row] * queries[query]).sum(1)
+    keep = (scores >= least[query]) & (ids[row] != own[query])
+    query, found, scores = query[keep], ids[row[keep]], scores[keep]
+    order = np.lexsort((found, -scores, query))
+    query, found, scores = query[order], found[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], found[best], scores[best]
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -72,7 +84,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     table has fewer.
 
     Vectors that are NULL, zero, or have a NULL, NaN or infinite component take
-    no part, neither do rows without an id.  All vectors must have one length."""
+    no part, neither do rows without an id, nor vectors of another length than
+    most have."""
     spark = vectors.sparkSession
     checkpoint_root(spark)
     v = F.col(embedding).cast("array<double>")
@@ -80,6 +93,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     norm = F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)
     usable = F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & ~bad & (norm > 0)
     rows = vectors.where(usable).select(F.col(vec_id).cast("long").alias("id"), v.alias("v"), F.coalesce(queries, F.lit(False)).alias("q"), norm.alias("norm"))
+    width = rows.agg(F.mode(F.size("v"), True)).first()[0]
+    rows = rows.where(F.size("v") == F.lit(width))
     n, longest = rows.agg(F.count(F.lit(1)), F.max("norm")).first()
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -98,37 +113,64 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
-                yield pd.DataFrame({"id": b["id"], "v": b["v"], "list": (turn(np.stack(b["v"]), False) @ centres.T - half).argmax(1)})
-
-    placed = rows.select("id", "v").mapInPandas(assign, "id long, v array<double>, list int").checkpoint()
-    filled = {r["list"]: r["count"] for r in placed.groupBy("list").count().collect()}
-    cells = np.array([-(-filled.get(i, 0) // CELL_ROWS) for i in range(lists)])
-    members = np.array([filled.get(i, 0) for i in range(lists)])
-    probed = max(LEAST_PROBED, round(PROBED * lists))
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for i, vector in zip(b["id"], b["v"]):
-                order = np.argsort(half - turn(vector[None], True)[0] @ centres.T)
-                # More lists while those visited could have too few vectors.
-                enough = int(np.searchsorted(np.cumsum(members[order]), 10 * k)) + 1
-                near = order[: max(probed, enough)]
-                cell = [(x, c) for x in near for c in range(cells[x])]
-                yield pd.DataFrame({"id": i, "v": [vector] * len(cell), "list": [x for x, _ in cell], "cell": [c for _, c in cell]})
+                turned = turn(np.stack(b["v"]), False)
+                near = (turned @ centres.T - half).argmax(1)
+                yield pd.DataFrame({"id": b["id"], "v": b["v"], "list": near, "far": np.linalg.norm(turned - centres[near], axis=1)})
+
+    placed = rows.select("id", "v").mapInPandas(assign, "id long, v array<double>, list int, far double").checkpoint()
+    filled = {r["list"]: r for r in placed.groupBy("list").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("radius")).collect()}
+    members = np.array([filled[i].n if i in filled else 0 for i in range(lists)])
+    radius = np.array([filled[i].radius if i in filled else 0.0 for i in range(lists)])
+    cells = -(-members // CELL_ROWS)
+
+    def visit(first: bool):
+        """Queries packed by the cells that they visit: the nearest ones, or those that could still hold something better."""
+
+        def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                if not len(b):
+                    continue
+                x, least = np.stack(b["v"]), b["least"].to_numpy()
+                products = turn(x, True) @ centres.T
+                order = np.argsort(half - products, axis=1)
+                before = np.cumsum(members[order], axis=1) - members[order]
+                wanted = np.zeros(products.shape, bool)
+                np.put_along_axis(wanted, order, before < FIRST_ROWS * k, axis=1)
+                if not first:
+                    length = np.linalg.norm(x, axis=1)[:, None]
+                    # The rounding of the turned vectors is allowed for.
+                    wanted = ~wanted & (products + length * (radius + 1e-4 * longest**0.5) >= least[:, None])
+                for i in np.flatnonzero(wanted.any(axis=0) & (members > 0)):
+                    some = wanted[:, i]
+                    own = {"ids": b["id"].to_numpy()[some], "v": x[some].ravel(), "least": least[some]}
+                    yield pd.DataFrame([{"list": i, "cell": c, **own} for c in range(cells[i])])
+
+        return packed
 
     def search(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(asked) and len(held):
-            x, ids = np.stack(held["v"]), held["id"].to_numpy()
-            turned, q = turn(x, False), np.stack(asked["v"])
-            for own, vector, turned_query in zip(asked["id"], q, turn(q, True)):
-                best, scores = _scan(x, turned, ids, vector, own, turned_query, k)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": best, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            x = np.stack(held["v"])
+            there = held["id"].to_numpy(), x, turn(x, False)
+            for ids, flat, least in zip(asked["ids"], asked["v"], asked["least"]):
+                q = flat.reshape(len(ids), -1)
+                turned, limit = turn(q, True), (q**2).sum(1) + longest - 2 * least
+                for a in range(0, len(ids), QUERIES_AT_ONCE):
+                    part = slice(a, a + QUERIES_AT_ONCE)
+                    query, best, scores = _scan(there, (ids[part], q[part], turned[part], least[part]), limit[part] + 1e-6 * longest, k)
+                    found.append(pd.DataFrame({"query_id": ids[part][query], "vec_id": best, "score": scores}))
+        return pd.concat(found[1:] or found)
 
     sizes = F.element_at(F.array(*[F.lit(int(c)) for c in np.maximum(cells, 1)]), F.col("list") + 1)
-    held = placed.withColumn("cell", F.pmod(F.xxhash64("id"), sizes).cast("int"))
-    asked = rows.where("q").select("id", "v").mapInPandas(visit, "id long, v array<double>, list int, cell int")
-    found = asked.groupBy("list", "cell").cogroup(held.groupBy("list", "cell")).applyInPandas(search, "query_id long, vec_id long, score double")
+    held = placed.select("id", "v", "list", F.pmod(F.xxhash64("id"), sizes).cast("int").alias("cell")).groupBy("list", "cell")
+
+    def searched(queries: DataFrame, first: bool) -> DataFrame:
+        asked = queries.mapInPandas(visit(first), "list int, cell int, ids array<long>, v array<double>, least array<double>")
+        return asked.groupBy("list", "cell").cogroup(held).applyInPandas(search, "query_id long, vec_id long, score double")
+
+    wanted = rows.where("q").select("id", "v")
+    found = searched(wanted.withColumn("least", F.lit(float("-inf"))), True).checkpoint()
+    last = found.groupBy(F.col("query_id").alias("id")).agg(F.get(F.sort_array(F.collect_list("score"), False), k - 1).alias("least"))
+    better = searched(wanted.join(last, "id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf")))), False)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.unionAll(better).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

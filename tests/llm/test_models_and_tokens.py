@@ -116,3 +116,26 @@ def test_neighbours_of_few_vectors_are_exact(spark):
         score = (x * x[q]).sum(1)
         want = [int(i) for i in np.lexsort((np.arange(60), -score)) if i != q][:5]
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == want
+
+
+@pytest.mark.parametrize("shape", ["normal", "clustered", "one long", "varied"])
+def test_neighbours_are_found_in_vectors_of_any_length(spark, monkeypatch, shape):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 150)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    r = np.random.default_rng(6)
+    x = r.normal(size=(3000, 64))
+    if shape != "normal":
+        x = x * 0.3 + r.normal(size=(30, 64))[r.integers(0, 30, 3000)]
+        x /= np.linalg.norm(x, axis=1)[:, None]
+    if shape == "one long":
+        x[17] *= 1000
+    if shape == "varied":
+        x *= r.lognormal(sigma=1.0, size=(3000, 1))
+    rows = [(i, v, "clash") for i, v in enumerate(x.tolist())] + [(5000, [1.0] * 3, ""), (5020, None, ""), (5040, [0.0] * 64, "")]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, list string").repartition(4)
+    found = neighbours.nearest(df, F.col("vec_id") % 20 == 0, 20).collect()
+    scores = x[::20] @ x.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    want = {(q * 20, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    assert len(found) == 3000 and len(want & {(r.query_id, r.vec_id) for r in found}) >= 0.97 * len(want)
+    assert neighbours.nearest(df.limit(0), F.lit(True), 20).count() == 0
