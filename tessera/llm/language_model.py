@@ -32,10 +32,10 @@ FREQUENT = 5e-6
 MIN_PAIR = 2
 #: Taken off the count of each pair, for words not seen after the first.
 DISCOUNT = 0.75
-#: Tokens that a task adds up before it passes them on.
-CHUNK_TOKENS = 2_000_000
+#: Tokens that a task counts before it passes the counts on, and tokens that it scores at once.
+COUNTED_TOKENS, SCORED_TOKENS = 2_000_000, 250_000
 #: Words whose numbers a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = b" "
 
@@ -55,8 +55,8 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Some texts at a time: their ids, their lengths, and the numbers of all
+def _read(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time, of about ``most`` tokens: their ids, their lengths, and the numbers of all
     their words and of the words before these."""
     numbers = _Numbers()
     ids, texts, size = [], [], 0
@@ -72,7 +72,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndar
             ids.append(batch.column(0).slice(i, 1))
             texts.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
             size += len(tokens)
-            if size >= CHUNK_TOKENS:
+            if size >= most:
                 yield out()
                 ids, texts, size = [], [], 0
     if texts:
@@ -94,7 +94,7 @@ def _count(training: DataFrame) -> DataFrame:
     for which ``before`` is NULL."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, own, before in _read(batches):
+        for _, _, own, before in _read(batches, COUNTED_TOKENS):
             words, n = np.unique(own, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(words), pa.int64()), pa.array(words), pa.array(n)], ["before", "own", "n"])
             _, at, n = np.unique(_pairs(before, own), return_index=True, return_counts=True)
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         whole = pa.struct(list(zip(("tokens", "known", "base", "more"), kinds)))
         names = ["key", "d", "n", "whole"]
-        for ids, lengths, own, before in _read(batches):
+        for ids, lengths, own, before in _read(batches, SCORED_TOKENS):
             keys = np.concatenate([own, _pairs(before, own)])
             doc = np.tile(np.repeat(np.arange(len(ids)), lengths), 2)
             at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
