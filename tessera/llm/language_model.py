@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import join_path, work_dir
 
-FREQUENT = 5e-6
+#: Words and pairs with at least this share of all tokens are sent to every task, two million at most; others are joined.
+FREQUENT = 1e-6
 #: Rarer pairs say little, and most pairs of a text occur once.
 MIN_PAIR = 2
 #: Taken off the count of each pair, for words not seen after the first.

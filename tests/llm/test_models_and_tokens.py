@@ -89,7 +89,8 @@ def test_language_model_base_score(spark):
 @pytest.mark.parametrize("frequent", [5e-6, 0.02, 1.0])
 def test_language_model_learns_rare_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(language_model, "FREQUENT", frequent)
-    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 50)
+    monkeypatch.setattr(language_model, "COUNTED_TOKENS", 50)
+    monkeypatch.setattr(language_model, "SCORED_TOKENS", 50)
     # Made-up texts: most pairs are rare, and some words of the last ones are new.
     rng = np.random.default_rng(2)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 30) % 97) for _ in range(40)] + ["w1 w1 new w2", None]
