@@ -86,26 +86,50 @@ def test_language_model_base_score(spark):
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 1) / (n + v + 1)) for w in own), abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("frequent", [5e-6, 0.02, 1.0])
-def test_language_model_learns_rare_pairs(spark, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
-    monkeypatch.setattr(language_model, "COUNTED_TOKENS", 50)
-    monkeypatch.setattr(language_model, "SCORED_TOKENS", 50)
-    # Made-up texts: most pairs are rare, and some words of the last ones are new.
+@pytest.mark.parametrize(("chunk", "part"), [(1_000_000, 3_000_000), (50, 200)])
+def test_language_model_equals_plain_backoff(spark, monkeypatch, chunk, part):
+    monkeypatch.setattr(language_model, "CHUNK", chunk)
+    monkeypatch.setattr(language_model, "PART", part)
+    # Made-up texts: most pairs are rare, some words of the last ones are new, and ids repeat or are missing.
     rng = np.random.default_rng(2)
-    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 30) % 97) for _ in range(40)] + ["w1 w1 new w2", None]
-    tokens = [[*(t or "").encode().split(), b" "] for t in texts]
-    words = Counter(w for t in tokens[:30] for w in t)
-    pairs = Counter(p for t in tokens[:30] for p in zip([b" ", *t], t))
-    pairs = {p: c - 0.75 for p, c in pairs.items() if c >= 2}
-    left = {h: 1 - sum(c for p, c in pairs.items() if p[0] == h) / words[h] for h in words}
-    alone = lambda w: (words[w] + 1) / (sum(words.values()) + len(words) + 1)
-    after = lambda h, w: pairs.get((h, w), 0) / max(words[h], 1) + left.get(h, 1) * alone(w)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 30).collect()}
-    assert len(got) == len(texts)
-    for i, t in enumerate(tokens):
-        assert math.isclose(got[i], sum(math.log10(after(*p)) for p in zip([b" ", *t], t)), abs_tol=1e-9)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 30) % 97) for _ in range(40)]
+    texts = ["", "w1", *texts, "W1 w1 new w2", None, "w1 w2 " * 5000, "w1"]
+    ids = [*range(len(texts) - 3), 7, 7, None]
+    tokens = [[*(t or "").lower().encode().split(), b" "] for t in texts]
+    learned = tokens[:30]
+    words = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([b" ", *t], t))
+    triples = Counter(p for t in learned for p in zip([b" ", *t], t, t[1:]))
+
+    def after(path):
+        """The probability of the last word of ``path`` after the others."""
+        if len(path) == 1:
+            return (words[path[0]] + 1) / (sum(words.values()) + len(words) + 1)
+        order = len(path) - 2
+        state, arc = ((words[path[0]], pairs[path]), (pairs[path[:2]], triples[path]))[order]
+        failure = (1 + state / language_model.SCALE[order]) ** -language_model.POWER[order]
+        return (1 - failure) * arc / max(state, 1) + failure * after(path[1:])
+
+    vocabulary = [*words, b"new"]
+    for state in ((b" ",), (b"w1",), (b" ", b"w1"), (b"w1", b"w2")):
+        assert math.isclose(sum(after((*state, w)) for w in vocabulary), 1)
+
+    rows = [(d, t, i < 30) for i, (d, t) in enumerate(zip(ids, texts))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size boolean").repartition(3)
+    got = [(r.doc_id, r.n_tokens, r.score) for r in language_model.score_texts(docs, F.col("size")).collect()]
+    score = lambda t: sum(math.log10(after(tuple([b" ", *t][max(0, i - 1) : i + 2]))) for i in range(len(t)))
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    want = [(d, len(t), score(t)) for d, t in zip(ids, tokens)]
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=order), sorted(want, key=order)):
+        assert g[:2] == w[:2] and math.isclose(g[2], w[2], rel_tol=1e-9)
+
+
+def test_language_model_of_nothing(spark):
+    docs = spark.createDataFrame([], "doc_id string, text string")
+    assert language_model.score_texts(docs, F.lit(True)).collect() == []
+    [row] = language_model.score_texts(spark.createDataFrame([("a", "b c")], docs.schema), F.lit(False)).collect()
+    assert (row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.score) == ("a", 3, 0, 0, 0)
 
 
 def test_neighbours_of_few_vectors_are_exact(spark):
