@@ -35,6 +35,8 @@ CHUNK, PART = 1_000_000, 3_000_000
 #: What states of one and of two words leave to their failure arcs: (1 + times seen / SCALE) ** -POWER.  These
 #: values gave the most likely held-out texts of those tried.
 SCALE, POWER = (10.0, 0.3), (0.2, 0.3)
+#: Bits kept of the numbers of pairs and triples.  Among 10^13 of them, one in 7,000 shares its number by chance.
+KEPT = np.uint64(2**64 - 2**8)
 #: Words whose numbers a task remembers.
 KNOWN_WORDS = 200_000
 #: Stands for the end of a text, and for what precedes its first word.
@@ -122,11 +124,12 @@ def _arcs(chunk: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, list[np.
     state[starts] = 0
     turned = lambda x: (x << np.uint64(1)) | (x >> np.uint64(63))
     pair = turned(before) ^ word
-    return starts, lengths, [word, pair, turned(turned(state)) ^ pair]
+    return starts, lengths, [word, pair & KEPT, (turned(turned(state)) ^ pair) & KEPT]
 
 
 def _ask(parts: int):
-    """Each chunk's different numbers by part of the automaton, with their counts in training texts."""
+    """Each chunk's different numbers by part of the automaton, as steps from one to the next, with their
+    counts in training texts."""
     bounds = np.array([(part << 64) // parts for part in range(parts)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +142,9 @@ def _ask(parts: int):
                     asked, place = np.unique(numbers, return_inverse=True)
                     n = np.bincount(place, learned).astype(np.uint32)
                     cuts = [*np.searchsorted(asked, bounds), len(asked)]
-                    rows = [(chunk["chunk"].as_py(), words, p, b - a, _pack(asked[a:b]), _pack(n[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                    spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                    steps = [_pack(np.diff(asked[a:b], prepend=np.uint64(0))) for _, a, b in spans]
+                    rows = [(chunk["chunk"].as_py(), words, p, b - a, s, _pack(n[a:b])) for (p, a, b), s in zip(spans, steps)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["chunk", "words", "part", "size", "asked", "n"])
 
     return run
@@ -150,14 +155,15 @@ def _answer(asked: pa.Table) -> pa.Table:
     rows = asked.to_batches()
     cells = lambda name: [cell for batch in rows for cell in batch.column(name)]
     sizes = [size.as_py() for size in cells("size")]
-    numbers = np.concatenate([_unpack(a, size) for a, size in zip(cells("asked"), sizes)])
+    numbers = np.concatenate([np.cumsum(_unpack(a, size)) for a, size in zip(cells("asked"), sizes)])
     n = np.concatenate([_unpack(a, size, np.uint32) for a, size in zip(cells("n"), sizes)])
     _, place = np.unique(numbers, return_inverse=True)
     seen = np.bincount(place, n).astype(np.uint64)
     cuts = np.cumsum(sizes)[:-1]
-    return asked.select(["chunk", "words", "part", "size"]).append_column("seen", pa.array([_pack(a) for a in np.split(seen[place], cuts)])).append_column(
-        "known", pa.array([int(np.count_nonzero(seen)), *[0] * (len(sizes) - 1)])
-    )
+    answers = pa.array([_pack(a) for a in np.split(seen[place], cuts)])
+    # How many of the part's numbers are known at all, in its first row.
+    known = pa.array([int(np.count_nonzero(seen)), *[0] * (len(sizes) - 1)])
+    return asked.select(["chunk", "words", "part", "size"]).append_column("seen", answers).append_column("known", known)
 
 
 def _run(log_all: float):
