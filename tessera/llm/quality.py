@@ -1,20 +1,22 @@
 """A quality classifier trained by co-training on two views of a document.
 
 One view is the text's words; the other is metadata: language, source, length
-and layout.  Each view has its own logistic regression.  Over a few rounds both
-score every document, and those that one view is sure of become pseudo-labelled
-training rows for the other.  At the end the two scores are calibrated and
+and layout.  Each view has its own logistic regression.  The documents without a
+label are dealt into pools, one for each round.  Both views score a round's pool,
+and documents that one view is sure of become pseudo-labelled training rows for
+the other.  Rounds end when the pools do, or when the views get worse on labelled
+rows held out from training.  At the end the two scores are calibrated and
 combined by a small model fitted on labelled rows that neither view was trained
 on, and every document is scored.
 
 Only fitting is bounded: at most ``FIT_ROWS`` labelled rows and
-``PSEUDO_ROWS`` pseudo-labelled rows a round and class, taken in hash order,
-and the ``TELLING_WORDS`` words and stems that differ most between the classes.  So a model is a
+``PSEUDO_ROWS`` pseudo-labelled rows a round, taken in hash order, and the ``TELLING_WORDS`` words and stems that differ most between the classes.  So a model is a
 small list of weights, which tasks get as a broadcast and apply to whole texts.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from math import exp, log2
@@ -22,19 +24,21 @@ from zlib import crc32
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 FIT_ROWS = 20_000
 PSEUDO_ROWS = 1_000
 TELLING_WORDS = 5_000
-ROUNDS = 2
+ROUNDS = 4
 #: How many standard deviations apart a word's shares must be to tell anything.
-TELLING = 5
+TELLING = 4
 #: A view passes on documents whose class it gives at least this probability.
 SURE = 0.98
 #: One labelled row in so many is kept for calibration.
@@ -178,22 +182,42 @@ def score_quality(
     def fit() -> dict:
         models = {}
         for view in VIEWS:
-            width = size[view]
-            vector = F.udf(lambda ids, width=width: Vectors.sparse(width, ids, [1.0] * len(ids)), VectorUDT())
+            vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(size[view])], inputCol="present", outputCol="features")
             # Few rows in few partitions: each step of the fit is a job of its own.
-            data = training[view].select("label", vector(view).alias("features")).coalesce(4)
+            data = vectors.transform(training[view].select("label", F.col(view).cast("array<string>").alias("present"))).coalesce(4)
             models[view] = LogisticRegression(regParam=1e-4, maxIter=30, standardization=False).fit(data)
         return models
 
+    held = known.where("held").select("d", "label")
+    held_texts = of(held).checkpoint()
+
+    def accuracy(models: dict) -> float:
+        """The share of held-out rows whose class both views together get right."""
+        scored = _scored(held_texts, vocabulary, models).join(F.broadcast(held), "d")
+        return scored.agg(F.avg(((F.col("words_p") + F.col("meta_p") > 1) == (F.col("label") == 1)).cast("int"))).first()[0]
+
+    # Pseudo-labels keep the classes' shares: others would shift every score.
+    share = learn.agg(F.avg("label")).first()[0]
     models = fit()
-    for _ in range(ROUNDS - 1):
-        others = corpus.join(F.broadcast(known.select("d")), "d", "left_anti")
-        sure = _scored(others, vocabulary, models).where(" or ".join(f"{v}_p >= {SURE} or {v}_p <= {1 - SURE}" for v in VIEWS)).checkpoint()
+    reached = accuracy(models)
+    others = corpus.join(F.broadcast(known.select("d")), "d", "left_anti")
+    for pool in range(ROUNDS):
+        scored = _scored(others.where(F.pmod(F.xxhash64("d", F.lit("pool")), F.lit(ROUNDS)) == pool), vocabulary, models)
+        sure = scored.where(" or ".join(f"{v}_p >= {SURE} or {v}_p <= {1 - SURE}" for v in VIEWS)).checkpoint()
         for view, other in (VIEWS, VIEWS[::-1]):
-            p = F.col(f"{other}_p")
-            bad, good = (sure.where(c).select("d", F.lit(y).alias("label")).orderBy(order).limit(PSEUDO_ROWS) for c, y in ((p >= SURE, 1.0), (p <= 1 - SURE, 0.0)))
+            # A document is bad if either view has a reason, and good only if neither has.
+            p, own = F.col(f"{other}_p"), F.col(f"{view}_p")
+            bad, good = (
+                sure.where(c).select("d", F.lit(y).alias("label")).orderBy(order).limit(round(PSEUDO_ROWS * part))
+                for c, y, part in ((p >= SURE, 1.0, share), ((p <= 1 - SURE) & (own < 0.5), 0.0, 1 - share))
+            )
             training[view] = training[view].unionByName(rows(bad.unionByName(good)))
-        models = fit()
+        taught = fit()
+        now = accuracy(taught)
+        log.info("Round %d: %.4f of the held-out rows are right, %.4f before", pool + 1, now, reached)
+        if now < reached:
+            break
+        models, reached = taught, now
 
     def logits(scored: DataFrame) -> DataFrame:
         logit = lambda p: F.log(F.col(p) / (1 - F.col(p)))
@@ -201,8 +225,7 @@ def score_quality(
         views = [logit("words_p"), logit("meta_p")]
         return scored.withColumn("features", F.array(*views, F.greatest(*views)))
 
-    held = known.where("held").select("d", "label")
-    fitted = logits(_scored(of(held), vocabulary, models)).join(F.broadcast(held), "d")
+    fitted = logits(_scored(held_texts, vocabulary, models)).join(F.broadcast(held), "d")
     both = LogisticRegression(regParam=0.001).fit(fitted.select("label", array_to_vector("features").alias("features")))
     z = F.lit(float(both.intercept)) + sum(float(c) * F.col("features")[i] for i, c in enumerate(both.coefficients))
     return (
