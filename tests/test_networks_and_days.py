@@ -50,6 +50,18 @@ def test_ranks_are_close_to_an_exact_solution(spark, monkeypatch, edges_per_part
     assert max(abs(got[v] / want[v] - 1) for v in want) < 0.01
 
 
+def test_ranks_settle_in_few_rounds_when_vertices_link_to_themselves(spark, monkeypatch):
+    monkeypatch.setattr(importance, "GROUP_VERTICES", 12, raising=False)
+    monkeypatch.setattr(importance, "CELL_EDGES", 9, raising=False)
+    saved, materialize = [], importance.materialize
+    monkeypatch.setattr(importance, "materialize", lambda df: saved.append(df) or materialize(df))
+    rows = _edges(30, 60) + [(i, 2000) for i in range(5)] + [(2000, 2000)] * 3
+    got = {r.id: r["rank"] for r in importance.pagerank(spark.createDataFrame(rows, "node long, link long")).collect()}
+    want = _exact_ranks(rows)
+    assert got.keys() == want.keys() and max(abs(got[v] / want[v] - 1) for v in want) < 0.01
+    assert len(saved) <= 6  # each covers a group of rounds
+
+
 def test_ranks_of_no_edges(spark):
     assert importance.pagerank(spark.createDataFrame([(None, 1)], "node long, link long")).count() == 0
 
