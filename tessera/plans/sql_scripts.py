@@ -14,25 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import join_path, work_dir
 from tessera.sources.tables import read_table
 
-#: Every vertex takes the largest label of its neighbours, and then the label that that vertex has.
+#: Every vertex joins its largest neighbour, if that is larger, and then whatever that one has joined.  What has joined
+#: counts as one vertex in the next round, until no edge is left between two.  At first only the edges to each vertex's
+#: largest and smallest neighbour are followed.  They join nearly all, so few other edges are left to follow afterwards.
 COMPONENTS_SCRIPT = """
 BEGIN
   DECLARE n INT DEFAULT 0;
-  DECLARE changed BIGINT DEFAULT 1;
-  CREATE TABLE {pairs} USING parquet LOCATION '{folder}/pairs' AS
-    SELECT node AS a, link AS b FROM {input} WHERE node IS NOT NULL AND link IS NOT NULL
-    UNION SELECT link, node FROM {input} WHERE node IS NOT NULL AND link IS NOT NULL;
+  DECLARE hop INT DEFAULT 0;
+  DECLARE moved BIGINT DEFAULT 1;
+  DECLARE remaining BIGINT DEFAULT 1;
+  DECLARE complete BOOLEAN DEFAULT false;
+  CREATE TABLE {pairs} (a BIGINT, b BIGINT, step INT) USING parquet PARTITIONED BY (step) LOCATION '{folder}/pairs';
+  CREATE TABLE {joined} (id BIGINT, root BIGINT, earlier BIGINT, step INT, hops INT)
+    USING parquet PARTITIONED BY (step, hops) LOCATION '{folder}/joined';
   CREATE TABLE {rounds} (id BIGINT, component BIGINT, step INT) USING parquet PARTITIONED BY (step) LOCATION '{folder}/rounds';
+  INSERT INTO {pairs}
+    WITH ends AS (SELECT inline(array(struct(node AS a, link AS b), struct(link AS a, node AS b)))
+                  FROM {input} WHERE node IS NOT NULL AND link IS NOT NULL),
+    outer_ones AS (SELECT a, max(b) AS largest, min(b) AS smallest FROM ends GROUP BY a)
+    SELECT a, explode(array(largest, smallest)), 0 FROM outer_ones;
   INSERT INTO {rounds} SELECT DISTINCT a, a, 0 FROM {pairs};
-  WHILE changed > 0 DO
+  WHILE remaining > 0 DO
+    INSERT INTO {joined}
+      WITH ends AS (SELECT inline(array(struct(a AS id, b AS other), struct(b AS id, a AS other))) FROM {pairs} WHERE step = n)
+      SELECT id, greatest(id, max(other)), id, n, 0 FROM ends GROUP BY id;
+    SET hop = 0;
+    SET moved = 1;
+    WHILE moved > 0 DO
+      INSERT INTO {joined}
+        SELECT x.id, y.root, x.root, n, hop + 1 FROM {joined} AS x JOIN {joined} AS y ON y.id = x.root
+        WHERE x.step = n AND x.hops = hop AND y.step = n AND y.hops = hop;
+      SET hop = hop + 1;
+      SET moved = (SELECT count(*) FROM {joined} WHERE step = n AND hops = hop AND root <> earlier);
+    END WHILE;
     INSERT INTO {rounds}
-      WITH now AS (SELECT id, component FROM {rounds} WHERE step = n),
-      offered AS (SELECT a AS id, max(component) AS component FROM {pairs} JOIN now ON b = id GROUP BY a)
-      SELECT offered.id, greatest(offered.component, now.component, further.component), n + 1
-      FROM offered JOIN now ON now.id = offered.id JOIN now AS further ON further.id = now.component;
-    SET changed = (SELECT count(*) FROM {rounds} AS later JOIN {rounds} AS earlier USING (id)
-                   WHERE later.step = n + 1 AND earlier.step = n AND later.component <> earlier.component);
+      WITH latest AS (SELECT id, root FROM {joined} WHERE step = n AND hops = hop)
+      SELECT r.id, coalesce(latest.root, r.component), n + 1 FROM {rounds} AS r LEFT JOIN latest ON latest.id = r.component WHERE r.step = n;
+    INSERT INTO {pairs}
+      WITH latest AS (SELECT id, root FROM {joined} WHERE step = n AND hops = hop)
+      SELECT DISTINCT x.root, y.root, n + 1 FROM {pairs} JOIN latest AS x ON x.id = a JOIN latest AS y ON y.id = b
+      WHERE step = n AND x.root <> y.root;
     SET n = n + 1;
+    SET remaining = (SELECT count(*) FROM {pairs} WHERE step = n);
+    IF remaining = 0 AND NOT complete THEN
+      INSERT INTO {pairs}
+        WITH now AS (SELECT id, component FROM {rounds} WHERE step = n)
+        SELECT DISTINCT x.component, y.component, n FROM {input} JOIN now AS x ON x.id = node JOIN now AS y ON y.id = link
+        WHERE x.component <> y.component;
+      SET complete = true;
+      SET remaining = (SELECT count(*) FROM {pairs} WHERE step = n);
+    END IF;
   END WHILE;
   SELECT id, component FROM {rounds} WHERE step = n;
 END
@@ -91,7 +122,7 @@ def _run(spark: SparkSession, script: str, table: DataFrame) -> DataFrame:
     """The result of ``script`` over ``table``.  Its own tables have new names
     and lie in a new folder; only their names are dropped afterwards."""
     mark = uuid.uuid4().hex[:12]
-    names = {"input": f"input_{mark}", "pairs": f"pairs_{mark}", "rounds": f"rounds_{mark}"}
+    names = {"input": f"input_{mark}", "pairs": f"pairs_{mark}", "rounds": f"rounds_{mark}", "joined": f"joined_{mark}"}
     table.createOrReplaceTempView(names["input"])
     folder = work_dir(spark, "sql-script")
     try:
@@ -100,7 +131,7 @@ def _run(spark: SparkSession, script: str, table: DataFrame) -> DataFrame:
         return spark.read.parquet(result)
     finally:
         spark.catalog.dropTempView(names["input"])
-        for name in (names["pairs"], names["rounds"]):
+        for name in (names["pairs"], names["rounds"], names["joined"]):
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

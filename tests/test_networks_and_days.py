@@ -199,3 +199,12 @@ def test_scripts_agree_with_the_jobs(spark, data_root, script, job):
     path = os.path.join(data_root, "odd")
     key = lambda r: tuple((x is None, x or 0) for x in r)
     assert sorted(map(tuple, script(spark, path).collect()), key=key) == sorted(map(tuple, job(spark, path).collect()), key=key)
+
+
+def test_components_script_does_not_follow_every_edge_in_every_round(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sql_scripts, "work_dir", lambda *_: str(tmp_path / "work"))
+    rows = [(i, j) for i in range(60) for j in range(i)] + [(i, i + 1) for i in range(100, 140)] + [(200, 200), (None, 1)]
+    edges = spark.createDataFrame(rows, "node long, link long")
+    got = sql_scripts._run(spark, sql_scripts.COMPONENTS_SCRIPT, edges).collect()
+    assert {r.id: r.component for r in got} == {i: 59 for i in range(60)} | {i: 140 for i in range(100, 141)} | {200: 200}
+    assert spark.read.parquet(str(tmp_path / "work" / "pairs")).count() <= 2 * len(got)
