@@ -16,6 +16,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,20 +269,46 @@ def fit_random_init(
     return points.sparkSession.createDataFrame(rows, schema)
 
 
+def silhouette(assigned: DataFrame, coords: Sequence[str] = ("x", "y"), cluster: str = "prediction") -> float | None:
+    """Mean silhouette of clustered points by squared Euclidean distance, as
+    Spark ML's evaluator defines it; None for fewer than two clusters.  Mean
+    distances to a cluster follow from its size and sums, one row per cluster."""
+    square = sum(F.col(c) * F.col(c) for c in coords)
+    sums = assigned.groupBy(cluster).agg(F.count(F.lit(1)), F.avg(square), *[F.avg(c) for c in coords]).collect()
+    if len(sums) < 2:
+        return None
+    ids, n, squares, *means = np.array(sorted(map(tuple, sums)), float).T
+
+    @F.pandas_udf("double")
+    def score(own: pd.Series, *position: pd.Series) -> pd.Series:
+        out = []
+        for i in range(0, len(own), 4096):
+            at = np.stack([p.to_numpy()[i : i + 4096] for p in position], axis=1)
+            far = (at * at).sum(axis=1)[:, None] + squares - 2 * (at @ np.array(means))
+            mine = np.searchsorted(ids, own.to_numpy()[i : i + 4096])
+            rows = np.arange(len(mine))
+            within = far[rows, mine] * n[mine] / np.maximum(n[mine] - 1, 1)
+            far[rows, mine] = np.inf
+            other = far.min(axis=1)
+            larger = np.maximum(within, other)
+            out.append(np.where((n[mine] > 1) & (within != other), (other - within) / np.where(larger == 0, 1, larger), 0.0))
+        return pd.Series(np.concatenate(out) if out else [], dtype=float)
+
+    return assigned.select(score(cluster, *coords).alias("s")).agg(F.avg("s")).first()[0]
+
+
 def choose_k(points: DataFrame, candidates: Sequence[int] = (2, 4, 8, 12, 24, 48, 96), seed: int = 7, coords=("x", "y")) -> DataFrame:
     """Clustering cost (within-cluster sum of squares) and silhouette for each
     candidate k, fitted with Spark ML's k-means|| initialisation.  The elbow of
     ``cost`` or the best ``silhouette`` suggests k."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.evaluation import ClusteringEvaluator
 
     feats = _features(points, coords).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     try:
-        evaluator = ClusteringEvaluator()
         for k in candidates:
             model = KMeans(k=k, seed=seed, maxIter=30).fit(feats)
-            sil = evaluator.evaluate(model.transform(feats)) if k > 1 else None
+            sil = silhouette(model.transform(feats), coords) if k > 1 else None
             out.append((int(k), float(model.summary.trainingCost), sil))
     finally:
         feats.unpersist()

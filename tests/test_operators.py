@@ -433,3 +433,13 @@ def test_sampled_step_with_whole_sample_is_the_step(spark):
     full = sorted((r.cid, round(r.x, 9), r.n) for r in C.step(pts, cents).collect())
     sampled = sorted((r.cid, round(r.x, 9), r.n) for r in C.sampled_step(pts, cents, fraction=1.0).collect())
     assert full == sampled
+
+
+def test_silhouette_equals_the_evaluator_of_spark_ml(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    pick = random.Random(3)
+    rows = [(pick.gauss(3 * (i % 5), 1), pick.gauss(i % 2, 1), i % 5) for i in range(300)] + [(50.0, 50.0, 9), (1.0, 1.0, 7), (1.0, 1.0, 7)]
+    df = C._features(spark.createDataFrame(rows, "x double, y double, prediction int"), ("x", "y"))
+    assert C.silhouette(df) == pytest.approx(ClusteringEvaluator().evaluate(df), abs=1e-9)
+    assert C.silhouette(df.where("prediction = 1")) is None
